@@ -23,16 +23,17 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... within each group in ``order``, computed with a global sort.
 
-    The sorted, tagged rows are checkpointed (to the session's checkpoint directory) so that
-    the per-partition counts and the rows they number come from the same sorted partitions,
-    even if an executor is lost and a stage re-runs.
+    The per-partition counts and the rows they number read the same range-partitioned
+    shuffle: both branches share one exchange, which Spark computes once and reuses. Each
+    partition's rows are fixed by the range bounds and the row keys, so a re-run of lost
+    shuffle output after an executor failure lands the same rows in the same partitions.
+    Only the order of rows equal in every sort key may differ, and such rows share a run.
     """
     group_cols = [F.col(g) for g in groups]
     tagged = (
         df.orderBy(*[c.asc_nulls_last() for c in group_cols], *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())
-        .checkpoint()
     )
     # One row per (partition, group): at most partitions + groups rows, because the sort puts
     # each group in a contiguous run and each partition boundary splits at most one run.

@@ -16,6 +16,9 @@ cells meet the selections. The selections table is broadcast when its row count
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +39,8 @@ _FIELDS = (("type", "type", 4), ("country", "country_primary", 2), ("rating", "r
 def resolve_selections(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
     """Saved selections as join keys: the pattern of set fields, their values and the year range.
 
-    Open year ends take the catalog's default bounds (one scalar subquery). Also carries the
+    Open year ends take the default bounds of ``cat`` (the catalog, or any aggregate of it
+    with a ``catalog_year`` column), as one scalar subquery. Also carries the
     search and sort settings and whether the search term is a valid pattern.
     """
     default_lo, default_hi = default_range(cat, floor)
@@ -69,6 +73,11 @@ def match_selections(
     ``df`` holds catalog rows or cells with ``type``, ``country_primary``, ``rating`` and
     ``catalog_year``. ``carry`` names selection columns to keep (search and sort settings).
     """
+    sel = _bounded_broadcast(resolve_selections(saved, cat, floor), saved)
+    return _join_selections(df, sel, carry)
+
+
+def _join_selections(df: DataFrame, sel: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     none = F.lit(None).cast("string")
     patterns = F.array(
         *[
@@ -80,7 +89,6 @@ def match_selections(
         ]
     )
     keyed = df.withColumn("_pattern", F.explode(patterns))
-    sel = _bounded_broadcast(resolve_selections(saved, cat, floor), saved)
     key = keyed["_pattern"]
     cond = [key.getField("_mask") == sel["_mask"]]
     cond += [key.getField(f"_k_{f}").eqNullSafe(sel[f"_k_{f}"]) for f, _, _ in _FIELDS]
@@ -105,12 +113,42 @@ def genre_cells(cat: DataFrame) -> DataFrame:
     return explode_genres(slim).groupBy(*CELL_KEYS, "genre").agg(F.count(F.lit(1)).alias("titles"))
 
 
-def _matched_cells(saved, cat, floor):
-    return match_selections(catalog_cells(cat), saved, cat, floor)
+@dataclass(frozen=True)
+class SelectionCells:
+    """Catalog cells, and the cells each saved selection keeps, shared by the summaries.
+
+    ``cells`` and ``genres`` count titles and genre mentions per (type, primary country,
+    rating, year[, genre]); ``matched`` and ``matched_genres`` pair them with ``filter_id``.
+    """
+
+    saved: DataFrame
+    cells: DataFrame
+    genres: DataFrame
+    matched: DataFrame
+    matched_genres: DataFrame
+
+
+def selection_cells(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, keep: bool = False
+) -> SelectionCells:
+    """Aggregate the catalog into cells once and match them with every saved selection.
+
+    ``keep`` persists the cells and matches (their size is bounded by the distinct keys times
+    the selections, not by the titles), for callers that compute many summaries from them.
+    """
+    cells, genres = catalog_cells(cat), genre_cells(cat)
+    # The year bounds come from the cells (same years as the catalog), so no extra scan.
+    sel = _bounded_broadcast(resolve_selections(saved, cells, floor), saved)
+    matched, matched_genres = _join_selections(cells, sel), _join_selections(genres, sel)
+    if keep:
+        cells, genres, matched, matched_genres = (
+            d.persist(StorageLevel.MEMORY_AND_DISK) for d in (cells, genres, matched, matched_genres)
+        )
+    return SelectionCells(saved, cells, genres, matched, matched_genres)
 
 
-def _matched_genres(saved, cat, floor):
-    return match_selections(genre_cells(cat), saved, cat, floor)
+def _cells(saved, cat, floor, cells: SelectionCells | None) -> SelectionCells:
+    return cells if cells is not None else selection_cells(saved, cat, floor)
 
 
 def _sum_titles(df: DataFrame, *keys: str) -> DataFrame:
@@ -123,94 +161,105 @@ def _ranked(counts: DataFrame, group: str, key: str, n: int) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def titles_per_year_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
+def titles_per_year_by_filter(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, cells: SelectionCells | None = None
+) -> DataFrame:
     """Titles per (selection, catalog year)."""
-    return _sum_titles(_matched_cells(saved, cat, floor), "filter_id", "catalog_year")
+    return _sum_titles(_cells(saved, cat, floor, cells).matched, "filter_id", "catalog_year")
 
 
-def rating_distribution_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
+def rating_distribution_by_filter(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, cells: SelectionCells | None = None
+) -> DataFrame:
     """Titles per (selection, cleaned rating)."""
-    return _sum_titles(_matched_cells(saved, cat, floor), "filter_id", "rating")
+    return _sum_titles(_cells(saved, cat, floor, cells).matched, "filter_id", "rating")
 
 
-def type_distribution_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
+def type_distribution_by_filter(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, cells: SelectionCells | None = None
+) -> DataFrame:
     """Titles per (selection, non-NULL type), with the type's share and display label."""
-    counts = _sum_titles(
-        _matched_cells(saved, cat, floor).where(F.col("type").isNotNull()), "filter_id", "type"
-    )
+    matched = _cells(saved, cat, floor, cells).matched
+    counts = _sum_titles(matched.where(F.col("type").isNotNull()), "filter_id", "type")
     return _with_share_and_label(counts, Window.partitionBy("filter_id"))
 
 
-def _selection_totals(saved, cat, floor) -> DataFrame:
+def _selection_totals(sc: SelectionCells) -> DataFrame:
     """Per selection ``s_*`` totals, one row for every saved selection (zeros when empty)."""
-    matched = _matched_cells(saved, cat, floor)
-    per = matched.groupBy("filter_id").agg(
-        *side_totals(matched, F.col("titles"), F.lit(True), "s_")
+    per = sc.matched.groupBy("filter_id").agg(
+        *side_totals(sc.matched, F.col("titles"), F.lit(True), "s_")
     )
-    ids = saved.select("filter_id")
-    out = ids.join(per, on="filter_id", how="left")
-    zero = ["s_titles", "s_movies", "s_shows", "s_intl"]
-    return out.fillna(0, subset=zero)
+    out = sc.saved.select("filter_id").join(per, on="filter_id", how="left")
+    return out.fillna(0, subset=["s_titles", "s_movies", "s_shows", "s_intl"])
 
 
-def type_shares_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
+def type_shares_by_filter(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, cells: SelectionCells | None = None
+) -> DataFrame:
     """Percentages of movies and of series per selection; 0.0 for an empty selection."""
-    t = _selection_totals(saved, cat, floor)
+    t = _selection_totals(_cells(saved, cat, floor, cells))
     shares = with_shares(t, {"pct_movies": ("s_movies", "s_titles"), "pct_shows": ("s_shows", "s_titles")})
     return shares.select("filter_id", "pct_movies", "pct_shows")
 
 
-def _overall(cat: DataFrame) -> Column:
-    """Catalog-wide ``o_*`` totals and the leading genre, as one struct scalar subquery."""
-    cells = catalog_cells(cat)
-    totals = cells.agg(*side_totals(cells, F.col("titles"), F.lit(True), "o_"))
+def _overall(sc: SelectionCells) -> Column:
+    """Catalog-wide ``o_*`` totals, distinct countries and the leading genre, as one scalar."""
     known = is_known_country(F.col("country_primary"))
-    countries = cells.agg(F.count_distinct(F.when(known, F.col("country_primary"))).alias("o_countries"))
-    genre = _sum_titles(genre_cells(cat), "genre").agg(leader(F.col("genre"), F.col("titles")).alias("o_genre"))
+    totals = sc.cells.agg(
+        *side_totals(sc.cells, F.col("titles"), F.lit(True), "o_"),
+        F.count_distinct(F.when(known, F.col("country_primary"))).alias("o_countries"),
+    )
+    genre = _sum_titles(sc.genres, "genre").agg(leader(F.col("genre"), F.col("titles")).alias("o_genre"))
     row = totals.select(
-        F.struct(
-            *totals.columns,
-            countries.select("o_countries").scalar().alias("o_countries"),
-            genre.select("o_genre").scalar().alias("o_genre"),
-        ).alias("o")
+        F.struct(*totals.columns, genre.select("o_genre").scalar().alias("o_genre")).alias("o")
     )
     return row.scalar()
 
 
-def _with_overall(df: DataFrame, cat: DataFrame, names: list[str]) -> DataFrame:
-    o = _overall(cat)
+def _with_overall(df: DataFrame, sc: SelectionCells, names: list[str]) -> DataFrame:
+    o = _overall(sc)
     return df.select("*", *[o.getField(n).alias(n) for n in names])
 
 
-def kpi_summary_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
+def kpi_summary_by_filter(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, cells: SelectionCells | None = None
+) -> DataFrame:
     """Four KPI rows per selection: titles, movies, shows, countries; selected, overall, delta."""
-    matched = _matched_cells(saved, cat, floor)
+    sc = _cells(saved, cat, floor, cells)
     known = is_known_country(F.col("country_primary"))
     countries = (
-        matched.where(known)
+        sc.matched.where(known)
         .groupBy("filter_id")
         .agg(F.count_distinct("country_primary").alias("s_countries"))
     )
-    t = _selection_totals(saved, cat, floor).join(countries, on="filter_id", how="left")
+    t = _selection_totals(sc).join(countries, on="filter_id", how="left")
     t = t.fillna(0, subset=["s_countries"])
-    t = _with_overall(t, cat, ["o_titles", "o_movies", "o_shows", "o_countries"])
+    t = _with_overall(t, sc, ["o_titles", "o_movies", "o_shows", "o_countries"])
     return kpi_rows(t, ["filter_id"])
 
 
-def top_countries_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, n: int = TOP_COUNTRIES) -> DataFrame:
+def top_countries_by_filter(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, n: int = TOP_COUNTRIES,
+    cells: SelectionCells | None = None,
+) -> DataFrame:
     """The ``n`` primary countries with most titles per selection, ranked from 1."""
-    matched = _matched_cells(saved, cat, floor).where(is_known_country(F.col("country_primary")))
+    matched = _cells(saved, cat, floor, cells).matched.where(is_known_country(F.col("country_primary")))
     counts = _sum_titles(matched.withColumnRenamed("country_primary", "country"), "filter_id", "country")
     return _ranked(counts, "filter_id", "country", n).withColumn("rank", F.col("rank").cast("int"))
 
 
-def top_genres_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, n: int = TOP_GENRES) -> DataFrame:
+def top_genres_by_filter(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, n: int = TOP_GENRES,
+    cells: SelectionCells | None = None,
+) -> DataFrame:
     """The ``n`` most mentioned genres per selection, ranked from 1."""
-    counts = _sum_titles(_matched_genres(saved, cat, floor), "filter_id", "genre")
+    counts = _sum_titles(_cells(saved, cat, floor, cells).matched_genres, "filter_id", "genre")
     return _ranked(counts, "filter_id", "genre", n).withColumn("rank", F.col("rank").cast("int"))
 
 
-def _leader_of(matched: DataFrame, key: str, alias: str, where: Column | None = None, with_count: str | None = None) -> DataFrame:
+def _leader_of(
+    matched: DataFrame, key: str, alias: str, where: Column | None = None, with_count: str | None = None
+) -> DataFrame:
     rows = matched if where is None else matched.where(where)
     counts = _sum_titles(rows, "filter_id", key)
     aggs = [leader(F.col(key), F.col("titles")).alias(alias)]
@@ -219,23 +268,25 @@ def _leader_of(matched: DataFrame, key: str, alias: str, where: Column | None =
     return counts.groupBy("filter_id").agg(*aggs)
 
 
-def leaders_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
+def leaders_by_filter(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, cells: SelectionCells | None = None
+) -> DataFrame:
     """Per selection: peak year and its titles, dominant type, leading country (with titles),
     leading rating and leading genre. Empty selections give NULL leaders and zero counts."""
-    matched = _matched_cells(saved, cat, floor)
+    sc = _cells(saved, cat, floor, cells)
     parts = [
-        _leader_of(matched, "catalog_year", "peak_year", with_count="peak_titles"),
-        _leader_of(matched, "type", "dominant_type", where=F.col("type").isNotNull()),
+        _leader_of(sc.matched, "catalog_year", "peak_year", with_count="peak_titles"),
+        _leader_of(sc.matched, "type", "dominant_type", where=F.col("type").isNotNull()),
         _leader_of(
-            matched, "country_primary", "leading_country",
+            sc.matched, "country_primary", "leading_country",
             where=is_known_country(F.col("country_primary")), with_count="leading_country_titles",
         ),
-        _leader_of(matched, "rating", "leading_rating"),
-        _leader_of(_matched_genres(saved, cat, floor), "genre", "leading_genre"),
+        _leader_of(sc.matched, "rating", "leading_rating"),
+        _leader_of(sc.matched_genres, "genre", "leading_genre"),
     ]
-    out = saved.select("filter_id")
-    for p in parts:
-        out = out.join(p, on="filter_id", how="left")
+    out = sc.saved.select("filter_id")
+    for part in parts:
+        out = out.join(part, on="filter_id", how="left")
     return out.select(
         "filter_id",
         F.col("peak_year").cast("int"),
@@ -248,12 +299,15 @@ def leaders_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLO
     )
 
 
-def comparison_reports_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
+def comparison_reports_by_filter(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, cells: SelectionCells | None = None
+) -> DataFrame:
     """The selection-versus-catalog report for every non-empty saved selection."""
-    genres = _leader_of(_matched_genres(saved, cat, floor), "genre", "s_genre")
-    t = _selection_totals(saved, cat, floor).join(genres, on="filter_id", how="left")
+    sc = _cells(saved, cat, floor, cells)
+    genres = _leader_of(sc.matched_genres, "genre", "s_genre")
+    t = _selection_totals(sc).join(genres, on="filter_id", how="left")
     names = ["o_titles", "o_movies", "o_shows", "o_intl", "o_year_sum", "o_year_n", "o_year_min", "o_year_max", "o_genre"]
-    t = _with_overall(t, cat, names)
+    t = _with_overall(t, sc, names)
     return build_report(t.where(F.col("s_titles") > 0), ["filter_id"])
 
 

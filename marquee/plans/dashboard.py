@@ -64,18 +64,22 @@ def open_dashboard(cat: DataFrame, floor: int = selection.DEFAULT_FLOOR) -> dict
 
 
 def filtered_dashboard(saved: DataFrame, cat: DataFrame, floor: int = selection.DEFAULT_FLOOR) -> dict[str, DataFrame]:
-    """Every dashboard result for every saved selection, keyed by ``filter_id``."""
+    """Every dashboard result for every saved selection, keyed by ``filter_id``.
+
+    The summaries share one set of matched cells, aggregated once and kept.
+    """
     s = saved_selections
+    cells = s.selection_cells(saved, cat, floor, keep=True)
     return {
-        "kpis": s.kpi_summary_by_filter(saved, cat, floor),
-        "titles_per_year": s.titles_per_year_by_filter(saved, cat, floor),
-        "type_distribution": s.type_distribution_by_filter(saved, cat, floor),
-        "type_shares": s.type_shares_by_filter(saved, cat, floor),
-        "top_countries": s.top_countries_by_filter(saved, cat, floor),
-        "rating_distribution": s.rating_distribution_by_filter(saved, cat, floor),
-        "top_genres": s.top_genres_by_filter(saved, cat, floor),
-        "leaders": s.leaders_by_filter(saved, cat, floor),
+        "kpis": s.kpi_summary_by_filter(saved, cat, floor, cells=cells),
+        "titles_per_year": s.titles_per_year_by_filter(saved, cat, floor, cells=cells),
+        "type_distribution": s.type_distribution_by_filter(saved, cat, floor, cells=cells),
+        "type_shares": s.type_shares_by_filter(saved, cat, floor, cells=cells),
+        "top_countries": s.top_countries_by_filter(saved, cat, floor, cells=cells),
+        "rating_distribution": s.rating_distribution_by_filter(saved, cat, floor, cells=cells),
+        "top_genres": s.top_genres_by_filter(saved, cat, floor, cells=cells),
+        "leaders": s.leaders_by_filter(saved, cat, floor, cells=cells),
         "listing_count": s.search_match_counts_by_filter(saved, cat, floor),
         "listing": s.search_listing(saved, cat, floor),
-        "comparison": s.comparison_reports_by_filter(saved, cat, floor),
+        "comparison": s.comparison_reports_by_filter(saved, cat, floor, cells=cells),
     }

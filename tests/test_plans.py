@@ -37,6 +37,11 @@ def test_saved_selections_join_by_broadcast(spark, small_dir):
 
 
 def test_listing_sorts_by_range(spark, small_dir):
-    text = plan(jobs.sort_titles(spark, small_dir))
+    df = jobs.sort_titles(spark, small_dir)
+    text = plan(df)
     # The only window runs over per-partition row counts, never over the listing's rows.
     assert text.count("Window [") == 1 and "Window [sum(_n" in text
+    assert "rangepartitioning" in text
+    df.collect()
+    # Counts and numbered rows read one shared range shuffle.
+    assert "ReusedExchange" in plan(df)
