@@ -15,17 +15,17 @@ WITH s AS (
   FROM (SELECT filter_id, trim(unnest(string_split(listed_in, ',')), WS_CHARS) AS genre FROM fsel WHERE listed_in IS NOT NULL)
   GROUP BY ALL
 ), v AS (
-  SELECT s.filter_id, s.n AS selected_titles, o.n AS overall_titles,
-    CAST(s.n AS DOUBLE) / NULLIF(o.n, 0) * 100.0 AS x_cov,
-    s.mean AS x_sm, o.mean AS x_om,
+  SELECT s.filter_id, s.n AS selected_titles, (SELECT n FROM o) AS overall_titles,
+    CAST(s.n AS DOUBLE) / NULLIF((SELECT n FROM o), 0) * 100.0 AS x_cov,
+    s.mean AS x_sm, (SELECT mean FROM o) AS x_om,
     CAST(s.intl AS DOUBLE) / NULLIF(s.n, 0) * 100.0 AS x_si,
-    CAST(o.intl AS DOUBLE) / NULLIF(o.n, 0) * 100.0 AS x_oi,
+    CAST((SELECT intl FROM o) AS DOUBLE) / NULLIF((SELECT n FROM o), 0) * 100.0 AS x_oi,
     CAST(s.movies AS DOUBLE) / NULLIF(s.n, 0) * 100.0 AS x_smv,
-    CAST(o.movies AS DOUBLE) / NULLIF(o.n, 0) * 100.0 AS x_omv,
-    CAST(s.hi - s.lo AS INTEGER) AS span_selected, CAST(o.hi - o.lo AS INTEGER) AS span_overall,
+    CAST((SELECT movies FROM o) AS DOUBLE) / NULLIF((SELECT n FROM o), 0) * 100.0 AS x_omv,
+    CAST(s.hi - s.lo AS INTEGER) AS span_selected, CAST((SELECT hi FROM o) - (SELECT lo FROM o) AS INTEGER) AS span_overall,
     (SELECT genre FROM ge WHERE ge.filter_id = s.filter_id ORDER BY c DESC, genre LIMIT 1) AS genre_selected,
-    o.genre AS genre_overall
-  FROM s JOIN o ON TRUE
+    (SELECT genre FROM o) AS genre_overall
+  FROM s
 ), r AS (
   SELECT *,
     ROUND1(x_cov) AS coverage_pct,

@@ -26,13 +26,15 @@ FROM (
           GROUP BY genre ORDER BY count(*) DESC, genre LIMIT 1) AS genre_selected,
         (SELECT genre FROM (SELECT trim(unnest(string_split(listed_in, ',')), WS_CHARS) AS genre FROM cat WHERE listed_in IS NOT NULL)
           GROUP BY genre ORDER BY count(*) DESC, genre LIMIT 1) AS genre_overall
-      FROM
-        (SELECT CAST(count(*) AS BIGINT) AS n, count(*) FILTER (WHERE type = 'Movie') AS movies,
-                count(*) FILTER (WHERE country_primary NOT IN ('Unknown', 'United States')) AS intl,
-                avg(catalog_year) AS mean, min(catalog_year) AS lo, max(catalog_year) AS hi FROM sel) s,
-        (SELECT CAST(count(*) AS BIGINT) AS n, count(*) FILTER (WHERE type = 'Movie') AS movies,
-                count(*) FILTER (WHERE country_primary NOT IN ('Unknown', 'United States')) AS intl,
-                avg(catalog_year) AS mean, min(catalog_year) AS lo, max(catalog_year) AS hi FROM cat) o
+      FROM (
+        SELECT
+          (SELECT struct_pack(n := CAST(count(*) AS BIGINT), movies := count(*) FILTER (WHERE type = 'Movie'),
+                  intl := count(*) FILTER (WHERE country_primary NOT IN ('Unknown', 'United States')),
+                  mean := avg(catalog_year), lo := min(catalog_year), hi := max(catalog_year)) FROM sel) AS s,
+          (SELECT struct_pack(n := CAST(count(*) AS BIGINT), movies := count(*) FILTER (WHERE type = 'Movie'),
+                  intl := count(*) FILTER (WHERE country_primary NOT IN ('Unknown', 'United States')),
+                  mean := avg(catalog_year), lo := min(catalog_year), hi := max(catalog_year)) FROM cat) AS o
+      )
     )
   )
 )

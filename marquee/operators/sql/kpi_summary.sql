@@ -9,10 +9,10 @@ WITH s AS (
          count(DISTINCT country_primary) FILTER (WHERE country_primary <> 'Unknown') AS countries
   FROM cat
 ), m AS (
-  SELECT 'titles' AS metric, s.titles AS selected, o.titles AS overall FROM s, o
-  UNION ALL SELECT 'movies', s.movies, o.movies FROM s, o
-  UNION ALL SELECT 'shows', s.shows, o.shows FROM s, o
-  UNION ALL SELECT 'countries', s.countries, o.countries FROM s, o
+  SELECT 'titles' AS metric, (SELECT titles FROM s) AS selected, (SELECT titles FROM o) AS overall
+  UNION ALL SELECT 'movies', (SELECT movies FROM s), (SELECT movies FROM o)
+  UNION ALL SELECT 'shows', (SELECT shows FROM s), (SELECT shows FROM o)
+  UNION ALL SELECT 'countries', (SELECT countries FROM s), (SELECT countries FROM o)
 )
 SELECT metric, CAST(selected AS BIGINT) AS selected, CAST(overall AS BIGINT) AS overall,
        CAST(selected - overall AS BIGINT) AS delta
