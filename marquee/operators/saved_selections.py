@@ -78,21 +78,29 @@ def match_selections(
 
 
 def _join_selections(df: DataFrame, sel: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    none = F.lit(None).cast("string")
-    patterns = F.array(
-        *[
-            F.struct(
-                F.lit(m).alias("_mask"),
-                *[(F.col(c) if m & bit else none).alias(f"_k_{f}") for f, c, bit in _FIELDS],
+    patterns = F.expr(
+        "array("
+        + ", ".join(
+            "named_struct('_mask', {m}, {fields})".format(
+                m=m,
+                fields=", ".join(
+                    f"'_k_{f}', " + (f"`{c}`" if m & bit else "CAST(NULL AS STRING)")
+                    for f, c, bit in _FIELDS
+                ),
             )
             for m in range(8)
-        ]
+        )
+        + ")"
     )
     keyed = df.withColumn("_pattern", F.explode(patterns))
     key = keyed["_pattern"]
     cond = [key.getField("_mask") == sel["_mask"]]
     cond += [key.getField(f"_k_{f}").eqNullSafe(sel[f"_k_{f}"]) for f, _, _ in _FIELDS]
-    cond += [keyed["catalog_year"].between(sel["_lo"], sel["_hi"])]
+    # Written so that the optimizer infers no "year is not null" filter for the cells: every
+    # branch built on the same cells then keeps one identical subtree, and Spark computes the
+    # cells once and reuses them (rows without a year never match either way).
+    year = keyed["catalog_year"]
+    cond += [F.when(year.isNull(), F.lit(False)).otherwise(year.between(sel["_lo"], sel["_hi"]))]
     joined = keyed.join(sel, on=cond, how="inner")
     return joined.select(sel["filter_id"], *[keyed[c] for c in df.columns], *[sel[c] for c in carry])
 
@@ -227,10 +235,8 @@ def kpi_summary_by_filter(
     """Four KPI rows per selection: titles, movies, shows, countries; selected, overall, delta."""
     sc = _cells(saved, cat, floor, cells)
     known = is_known_country(F.col("country_primary"))
-    countries = (
-        sc.matched.where(known)
-        .groupBy("filter_id")
-        .agg(F.count_distinct("country_primary").alias("s_countries"))
+    countries = sc.matched.groupBy("filter_id").agg(
+        F.count_distinct(F.when(known, F.col("country_primary"))).alias("s_countries")
     )
     t = _selection_totals(sc).join(countries, on="filter_id", how="left")
     t = t.fillna(0, subset=["s_countries"])
@@ -260,11 +266,17 @@ def top_genres_by_filter(
 def _leader_of(
     matched: DataFrame, key: str, alias: str, where: Column | None = None, with_count: str | None = None
 ) -> DataFrame:
-    rows = matched if where is None else matched.where(where)
-    counts = _sum_titles(rows, "filter_id", key)
-    aggs = [leader(F.col(key), F.col("titles")).alias(alias)]
+    """Per selection, the ``key`` with most titles among rows meeting ``where``.
+
+    ``where`` is applied inside the aggregates rather than as a filter, so every leader reads
+    the same matched cells (one shared subtree) instead of a filtered copy of its own.
+    """
+    counts = _sum_titles(matched, "filter_id", key)
+    eligible = F.col(key).isNotNull() if where is None else (F.col(key).isNotNull() & where)
+    best = F.when(eligible, F.struct((-F.col("titles")).alias("t"), F.col(key).alias("k")))
+    aggs = [F.min_by(F.col(key), best).alias(alias)]
     if with_count:
-        aggs.append(F.max("titles").alias(with_count))
+        aggs.append(F.max(F.when(eligible, F.col("titles"))).alias(with_count))
     return counts.groupBy("filter_id").agg(*aggs)
 
 
@@ -276,7 +288,7 @@ def leaders_by_filter(
     sc = _cells(saved, cat, floor, cells)
     parts = [
         _leader_of(sc.matched, "catalog_year", "peak_year", with_count="peak_titles"),
-        _leader_of(sc.matched, "type", "dominant_type", where=F.col("type").isNotNull()),
+        _leader_of(sc.matched, "type", "dominant_type"),
         _leader_of(
             sc.matched, "country_primary", "leading_country",
             where=is_known_country(F.col("country_primary")), with_count="leading_country_titles",
