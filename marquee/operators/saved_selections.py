@@ -210,22 +210,22 @@ def type_shares_by_filter(
     return shares.select("filter_id", "pct_movies", "pct_shows")
 
 
-def _overall(sc: SelectionCells) -> Column:
-    """Catalog-wide ``o_*`` totals, distinct countries and the leading genre, as one scalar."""
+def _overall(sc: SelectionCells, names: list[str]) -> Column:
+    """Catalog-wide values among ``o_*`` totals, ``o_countries`` and ``o_genre``, as one scalar."""
     known = is_known_country(F.col("country_primary"))
-    totals = sc.cells.agg(
-        *side_totals(sc.cells, F.col("titles"), F.lit(True), "o_"),
-        F.count_distinct(F.when(known, F.col("country_primary"))).alias("o_countries"),
-    )
-    genre = _sum_titles(sc.genres, "genre").agg(leader(F.col("genre"), F.col("titles")).alias("o_genre"))
-    row = totals.select(
-        F.struct(*totals.columns, genre.select("o_genre").scalar().alias("o_genre")).alias("o")
-    )
-    return row.scalar()
+    aggs = side_totals(sc.cells, F.col("titles"), F.lit(True), "o_")
+    if "o_countries" in names:
+        aggs.append(F.count_distinct(F.when(known, F.col("country_primary"))).alias("o_countries"))
+    totals = sc.cells.agg(*aggs)
+    fields = [F.col(n) for n in names if n != "o_genre"]
+    if "o_genre" in names:
+        genre = _sum_titles(sc.genres, "genre").agg(leader(F.col("genre"), F.col("titles")).alias("o_genre"))
+        fields.append(genre.select("o_genre").scalar().alias("o_genre"))
+    return totals.select(F.struct(*fields).alias("o")).scalar()
 
 
 def _with_overall(df: DataFrame, sc: SelectionCells, names: list[str]) -> DataFrame:
-    o = _overall(sc)
+    o = _overall(sc, names)
     return df.select("*", *[o.getField(n).alias(n) for n in names])
 
 
