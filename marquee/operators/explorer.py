@@ -32,8 +32,8 @@ def explorer_view(sel: DataFrame) -> DataFrame:
 def search_match(listing_columns: list[str], term: Column) -> Column:
     """True when ``term`` (a case-insensitive regex) matches title or description anywhere.
 
-    NULL text never matches; a NULL term matches every row. Raises ``ValueError`` when
-    neither searched column exists.
+    NULL text never matches; a NULL or empty term keeps every row, even one without text.
+    Raises ``ValueError`` when neither searched column exists.
     """
     present = [c for c in SEARCHED if c in listing_columns]
     if not present:
@@ -42,7 +42,7 @@ def search_match(listing_columns: list[str], term: Column) -> Column:
     hit = F.lit(False)
     for c in present:
         hit = hit | F.coalesce(F.regexp_like(F.col(c), pattern), F.lit(False))
-    return term.isNull() | hit
+    return term.isNull() | (term == "") | hit
 
 
 def search_titles(listing: DataFrame, term: str | None) -> DataFrame:

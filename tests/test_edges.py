@@ -171,3 +171,10 @@ def test_search_needs_a_text_column(spark):
     listing = explorer.explorer_view(golden_catalog(spark)).drop("title", "description")
     with pytest.raises(ValueError):
         explorer.search_titles(listing, "x")
+
+
+def test_empty_term_keeps_rows_without_text(spark):
+    # Made up for the test: a listing row with neither title nor description.
+    listing = spark.createDataFrame([(None, None), ("A", None)], "title string, description string")
+    assert explorer.search_titles(listing, "").count() == 2
+    assert explorer.search_titles(listing, "a").count() == 1

@@ -40,7 +40,7 @@ def brute_force_listing(saved, cat):
         for r in by_filter.get(fid, []):
             row = (r.title, r.type, r.country_primary, r.catalog_year, r.release_year, r.rating,
                    r.duration, r.listed_in, r.description)
-            if term is None or any(t is not None and pattern.search(t) for t in (r.title, r.description)):
+            if not term or any(t is not None and pattern.search(t) for t in (r.title, r.description)):
                 listing.append(row)
         listing.sort(key=lambda row: tuple((v is None, v if v is not None else 0) for v in row))
         if s.sort_by is None:
