@@ -158,40 +158,27 @@ def direction(diff: Column) -> Column:
     return F.when(diff > 0, "up").when(diff < 0, "down").when(diff == 0, "same")
 
 
-# Columns the comparison reads; the catalog is reduced to counts over these first.
-_CELL_COLUMNS = ("_p", "type", "country_primary", "catalog_year", "listed_in")
-
-
-def flagged_cells(flagged: DataFrame) -> DataFrame:
-    """Rows per (selected flag, type, primary country, year, genre list): ``titles``.
-
-    Both the totals and the genre counts are computed from these cells, so the catalog is
-    scanned once; their number is bounded by the distinct values, not by the titles.
-    """
-    return flagged.groupBy(*_CELL_COLUMNS).agg(F.count(F.lit(1)).alias("titles"))
-
-
-def _totals(cells: DataFrame) -> DataFrame:
-    w = F.col("titles")
-    return cells.agg(
-        *side_totals(cells, w, F.col("_p"), "s_"),
-        *side_totals(cells, w, F.lit(True), "o_"),
+def _totals(flagged: DataFrame) -> DataFrame:
+    one = F.lit(1)
+    return flagged.agg(
+        *side_totals(flagged, one, F.col("_p"), "s_"),
+        *side_totals(flagged, one, F.lit(True), "o_"),
     )
 
 
-def _genre_leaders(cells: DataFrame) -> DataFrame:
+def _genre_leaders(flagged: DataFrame) -> DataFrame:
     """One row: the leading genre of the selection (``s_genre``) and of the catalog (``o_genre``).
 
     Genres are exploded once and counted for both sides in one aggregate; a genre with no
-    selected mention cannot lead the selection.
+    selected mention cannot lead the selection. This reads only ``listed_in`` and the year
+    columns, and its shuffle carries one partial count per genre and task. (Pre-aggregating
+    titles by genre list first would not help: nearly every title has its own combination
+    of list, type, country and year.)
     """
     counts = (
-        explode_genres(cells.select("listed_in", "_p", "titles"))
+        explode_genres(flagged.select("listed_in", "_p"))
         .groupBy("genre")
-        .agg(
-            F.sum(F.when(F.col("_p"), F.col("titles")).otherwise(F.lit(0))).alias("s_n"),
-            F.sum("titles").alias("o_n"),
-        )
+        .agg(F.count_if(F.col("_p")).alias("s_n"), F.count(F.lit(1)).alias("o_n"))
     )
     s_n = F.when(F.col("s_n") > 0, F.col("s_n"))
     return counts.agg(
@@ -250,14 +237,13 @@ def comparison_report(
     cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR
 ) -> DataFrame:
     """The one-row selection-versus-catalog report; no row when the selection is empty."""
-    cells = flagged_cells(flag_selection(cat, filters, floor))
-    report = build_report(_with_genres(_totals(cells), _genre_leaders(cells)), [])
+    flagged = flag_selection(cat, filters, floor)
+    report = build_report(_with_genres(_totals(flagged), _genre_leaders(flagged)), [])
     return report.where(F.col("selected_titles") > 0)
 
 
 def _report_values(cat: DataFrame, filters: Filters, floor: int) -> DataFrame:
-    cells = flagged_cells(flag_selection(cat, filters, floor))
-    totals = _totals(cells).withColumns(
+    totals = _totals(flag_selection(cat, filters, floor)).withColumns(
         {"s_genre": F.lit(None).cast("string"), "o_genre": F.lit(None).cast("string")}
     )
     return build_report(totals, [])
@@ -320,7 +306,7 @@ def genre_leader_change(
     cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR
 ) -> DataFrame:
     """One row: the leading genre of each side and whether they differ."""
-    g = _genre_leaders(flagged_cells(flag_selection(cat, filters, floor)))
+    g = _genre_leaders(flag_selection(cat, filters, floor))
     return g.select(
         F.col("s_genre").alias("selected"),
         F.col("o_genre").alias("overall"),
