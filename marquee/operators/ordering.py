@@ -29,9 +29,13 @@ def number_rows(
     shuffle output after an executor failure lands the same rows in the same partitions.
     Only the order of rows equal in every sort key may differ, and such rows share a run.
     """
-    group_cols = [F.col(g) for g in groups]
+    keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
+    # An explicit partition count: the adaptive planner never coalesces this shuffle, so both
+    # readers see the same partition ids.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
-        df.orderBy(*[c.asc_nulls_last() for c in group_cols], *order)
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())
     )
