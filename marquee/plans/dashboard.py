@@ -7,6 +7,7 @@ through Spark's exchange reuse, and nothing is collected to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +35,23 @@ def payload_rows(sections: dict[str, DataFrame], keys: tuple[str, ...] = ()) ->
     return out
 
 
-def open_dashboard(cat: DataFrame, floor: int = selection.DEFAULT_FLOOR) -> dict[str, DataFrame]:
-    """Every result the dashboard shows on opening (default selection, no search)."""
+# The columns every section but the listing reads: short values, unlike titles and synopses.
+SUMMARY_COLUMNS = ("type", "country_primary", "rating", "catalog_year", "listed_in")
+
+
+def open_dashboard(
+    cat: DataFrame, floor: int = selection.DEFAULT_FLOOR, keep: bool = False
+) -> dict[str, DataFrame]:
+    """Every result the dashboard shows on opening (default selection, no search).
+
+    With ``keep``, the summaries read a persisted copy of only ``SUMMARY_COLUMNS`` of the
+    catalog, so the raw records are parsed once for all of them while the wide text columns
+    are never cached; the listing reads the catalog itself.
+    """
+    listing = explorer.explorer_view(selection.default_selection(cat, floor))
+    if keep:
+        cat = cat.select(*SUMMARY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     sel = selection.default_selection(cat, floor)
-    listing = explorer.explorer_view(sel)
     return {
         "year_bounds": selection.year_bounds(cat, floor),
         "facets": facets.sidebar_facets(cat),

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import (
@@ -357,17 +356,10 @@ def genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Whole dashboards -----------------------------------------------------------------------
 
-def _shared_cat(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Every dashboard section reads the cleaned catalog; keeping it after its first use saves
-    # parsing the raw records once per section. Blocks lost with an executor are rebuilt
-    # from the raw table.
-    return _cat(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def open_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.payload_rows(dashboard.open_dashboard(_shared_cat(spark, data_dir)))
+    return dashboard.payload_rows(dashboard.open_dashboard(_cat(spark, data_dir), keep=True))
 
 
 def filtered_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    sections = dashboard.filtered_dashboard(_saved(spark, data_dir), _shared_cat(spark, data_dir))
+    sections = dashboard.filtered_dashboard(_saved(spark, data_dir), _cat(spark, data_dir))
     return dashboard.payload_rows(sections, keys=("filter_id",))
