@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.patterns import is_valid_pattern
-from marquee.operators.cleaning import UNKNOWN, explode_genres
+from marquee.operators.cleaning import explode_genres
 from marquee.operators.comparison import build_report, kpi_rows, side_totals
 from marquee.operators.explorer import LISTING, LISTING_COLUMNS, search_match
 from marquee.operators.ordering import number_rows
 from marquee.operators.rankings import TOP_COUNTRIES, TOP_GENRES, leader
-from marquee.operators.selection import DEFAULT_FLOOR, MOVIE, SHOW, default_range, is_known_country
+from marquee.operators.selection import DEFAULT_FLOOR, default_range, is_known_country
 from marquee.operators.summaries import _with_share_and_label, with_shares
 
 MAX_BROADCAST_SELECTIONS = 200_000
@@ -145,7 +145,7 @@ def selection_cells(
     the selections, not by the titles), for callers that compute many summaries from them.
     """
     cells, genres = catalog_cells(cat), genre_cells(cat)
-    # The year bounds come from the cells (same years as the catalog), so no extra scan.
+    # The default year range is taken from the cells, which hold the catalog's years.
     sel = _bounded_broadcast(resolve_selections(saved, cells, floor), saved)
     matched, matched_genres = _join_selections(cells, sel), _join_selections(genres, sel)
     if keep:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import io
 import json
-import os
 
 from marquee.operators import comparison
 from marquee.operators.cleaning import prepare_catalog
