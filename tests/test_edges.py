@@ -178,3 +178,26 @@ def test_empty_term_keeps_rows_without_text(spark):
     listing = spark.createDataFrame([(None, None), ("A", None)], "title string, description string")
     assert explorer.search_titles(listing, "").count() == 2
     assert explorer.search_titles(listing, "a").count() == 1
+
+
+def test_typed_columns_are_cast_not_parsed(spark):
+    # Made up for the test: a catalog whose loader already typed the year and the date.
+    df = spark.createDataFrame(
+        [(1, 2019.0, datetime.date(2018, 5, 6)), (2, None, datetime.date(2017, 1, 2)), (3, None, None)],
+        "show_id int, year_added double, date_added date",
+    )
+    df = df.withColumns({"type": F.lit("Movie"), "country": F.lit("India"), "rating": F.lit("R"),
+                         "listed_in": F.lit("Dramas")})
+    got = {r.show_id: (r.catalog_year, r.date_added) for r in cleaning.prepare_catalog(df).collect()}
+    assert got == {
+        1: (2019, datetime.datetime(2018, 5, 6)),
+        2: (2017, datetime.datetime(2017, 1, 2)),
+        3: (None, None),
+    }
+    assert dict(cleaning.prepare_catalog(df).dtypes)["date_added"] == "timestamp_ntz"
+
+
+def test_backfill_parses_text_dates(spark):
+    df = spark.createDataFrame([("abc", "March 3, 2016"), ("2020", "March 3, 2016")], "year_added string, date_added string")
+    got = [r.catalog_year for r in cleaning.backfill_year(cleaning.coerce_year(df)).collect()]
+    assert got == [2016, 2020]
