@@ -274,25 +274,44 @@ def rating_distribution_by_type(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Every saved selection ------------------------------------------------------------------
 
-def _per_saved(fn):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(_saved(spark, data_dir), _cat(spark, data_dir))
-
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
-
-titles_per_year_by_filter = _per_saved(saved_selections.titles_per_year_by_filter)
-top_genres_by_filter = _per_saved(saved_selections.top_genres_by_filter)
-top_countries_by_filter = _per_saved(saved_selections.top_countries_by_filter)
-rating_distribution_by_filter = _per_saved(saved_selections.rating_distribution_by_filter)
-leaders_by_filter = _per_saved(saved_selections.leaders_by_filter)
-type_distribution_by_filter = _per_saved(saved_selections.type_distribution_by_filter)
-type_shares_by_filter = _per_saved(saved_selections.type_shares_by_filter)
-kpi_summary_by_filter = _per_saved(saved_selections.kpi_summary_by_filter)
-comparison_reports_by_filter = _per_saved(saved_selections.comparison_reports_by_filter)
-search_match_counts_by_filter = _per_saved(saved_selections.search_match_counts_by_filter)
+def titles_per_year_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_selections.titles_per_year_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
+
+
+def top_genres_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_selections.top_genres_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
+
+
+def top_countries_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_selections.top_countries_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
+
+
+def rating_distribution_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_selections.rating_distribution_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
+
+
+def leaders_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_selections.leaders_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
+
+
+def type_distribution_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_selections.type_distribution_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
+
+
+def type_shares_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_selections.type_shares_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
+
+
+def kpi_summary_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_selections.kpi_summary_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
+
+
+def comparison_reports_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_selections.comparison_reports_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
+
+
+def search_match_counts_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_selections.search_match_counts_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
 
 
 def search_listing(spark: SparkSession, data_dir: str) -> DataFrame:
