@@ -27,7 +27,7 @@ from marquee.operators import (
 from marquee.plans import dashboard
 from marquee.plans.paths import run_folder
 from marquee.sources import csv_files
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_cleaned_catalog, read_table
 from marquee.streaming import ingest, running_counts
 
 log = logging.getLogger(__name__)
@@ -343,7 +343,7 @@ def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="catalog_files.parquet"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/table")
+    return read_cleaned_catalog(spark, f"{run}/table")
 
 
 def catalog_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,7 +352,7 @@ def catalog_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="catalog_raw.parquet"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/table")
+    return read_cleaned_catalog(spark, f"{run}/table")
 
 
 def titles_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Both jobs are Structured Streaming queries from a file source to the Parquet fil
 checkpoint records which source files each micro-batch read, and the sink's commit log records
 which output files each batch committed, so a job stopped at any point and started again with
 the same checkpoint resumes where it stopped: every input row lands in the table exactly once.
+The table is partitioned by ``catalog_year``; read it with ``sources.read_cleaned_catalog``.
 """
 
 from __future__ import annotations
@@ -32,9 +33,11 @@ def parquet_stream(
 
 
 def _append(df: DataFrame, table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    # Stored by catalog year, so year-range selections read only the years they keep.
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
+        .partitionBy("catalog_year")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
     )

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from marquee.operators import selection
 from marquee.operators.cleaning import explode_genres, prepare_catalog
+from marquee.sources.tables import read_cleaned_catalog
 from marquee.streaming import ingest, running_counts
 from tests.compare import same_rows
 from tests.test_csv_source import FILES
@@ -33,12 +36,12 @@ def test_ingest_resumes_with_new_files(spark, small_dir, scratch):
     os.makedirs(landing)
     land_parts(small_dir, landing, range(0, 2))
     ingest.ingest_catalog_stream(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
-    first = spark.read.parquet(table).count()
+    first = read_cleaned_catalog(spark, table).count()
     land_parts(small_dir, landing, range(2, 4))
     ingest.ingest_catalog_stream(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
     ingest.ingest_catalog_stream(spark, landing, table, ckpt).awaitTermination()
     want = expected_catalog(spark, small_dir)
-    got = spark.read.parquet(table)
+    got = read_cleaned_catalog(spark, table)
     assert 0 < first < want.count()
     assert got.columns == want.columns
     assert same_rows(got.collect(), want.collect())
@@ -57,7 +60,7 @@ def test_ingest_survives_a_stop(spark, small_dir, scratch):
     query.stop()
     ingest.ingest_catalog_stream(spark, landing, table, ckpt).awaitTermination()
     want = expected_catalog(spark, small_dir)
-    assert same_rows(spark.read.parquet(table).collect(), want.collect())
+    assert same_rows(read_cleaned_catalog(spark, table).collect(), want.collect())
 
 
 def test_running_counts_across_restarts(spark, small_dir, scratch):
@@ -95,7 +98,7 @@ def test_csv_file_ingest_once_per_file(spark, scratch):
         f.write("show_id,type,country,rating,listed_in,year_added\n5,Movie,Chile,G,Dramas,2020\n")
     ingest.ingest_catalog_files(spark, landing, table, ckpt, source_format="csv").awaitTermination()
     ingest.ingest_catalog_files(spark, landing, table, ckpt, source_format="csv").awaitTermination()
-    got = spark.read.parquet(table)
+    got = read_cleaned_catalog(spark, table)
     assert sorted(r.show_id for r in got.collect()) == [1, 2, 3, 4, 5]
     assert {r.show_id: r.catalog_year for r in got.collect()}[5] == 2020
     assert "country_primary" in got.columns and "ingested_at" not in got.columns
@@ -110,3 +113,18 @@ def test_file_ingest_names_a_missing_column(spark, scratch):
         ingest.ingest_catalog_files(
             spark, landing, os.path.join(scratch, "t"), os.path.join(scratch, "c"), source_format="csv"
         )
+
+
+def test_stored_catalog_prunes_years(spark, small_dir, scratch):
+    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    land_parts(small_dir, landing, range(0, 4))
+    ingest.ingest_catalog_stream(spark, landing, table, ckpt).awaitTermination()
+    stored = read_cleaned_catalog(spark, table)
+    sel = selection.default_selection(stored)
+    text = sel._jdf.queryExecution().executedPlan().toString()
+    # The default range, a scalar subquery, prunes the stored year partitions at run time.
+    assert re.search(r"PartitionFilters: \[isnotnull\(catalog_year#\d+\), \(catalog_year#\d+ >= Subquery", text)
+    want = selection.default_selection(expected_catalog(spark, small_dir))
+    assert stored.columns == want.columns
+    assert same_rows(sel.collect(), want.collect())
