@@ -11,6 +11,8 @@ default selection and every saved selection share one definition of each metric.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,19 @@ REPORT_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class Labels:
+    """Values the comparison treats specially: the home country and the two type names."""
+
+    home: str = HOME_COUNTRY
+    movie: str = MOVIE
+    show: str = SHOW
+
+
+def _label_kwargs(labels: Labels) -> dict:
+    return {"home": labels.home, "movie": labels.movie, "show": labels.show}
+
+
 def flag_selection(
     cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR
 ) -> DataFrame:
@@ -158,11 +173,12 @@ def direction(diff: Column) -> Column:
     return F.when(diff > 0, "up").when(diff < 0, "down").when(diff == 0, "same")
 
 
-def _totals(flagged: DataFrame) -> DataFrame:
+def _totals(flagged: DataFrame, labels: Labels = Labels()) -> DataFrame:
     one = F.lit(1)
+    kw = _label_kwargs(labels)
     return flagged.agg(
-        *side_totals(flagged, one, F.col("_p"), "s_"),
-        *side_totals(flagged, one, F.lit(True), "o_"),
+        *side_totals(flagged, one, F.col("_p"), "s_", **kw),
+        *side_totals(flagged, one, F.lit(True), "o_", **kw),
     )
 
 
@@ -193,7 +209,8 @@ def _with_genres(totals: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def kpi_summary(
-    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR, unknown: str = UNKNOWN
+    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR, unknown: str = UNKNOWN,
+    movie: str = MOVIE, show: str = SHOW,
 ) -> DataFrame:
     """Four rows (titles, movies, shows, countries): selected, overall and their difference.
 
@@ -201,9 +218,10 @@ def kpi_summary(
     conditional counts over that small result instead of a distinct aggregate over the catalog.
     """
     flagged = flag_selection(cat, filters, floor)
+    kw = {"movie": movie, "show": show}
     by_country = flagged.groupBy("country_primary").agg(
-        *side_totals(flagged, F.lit(1), F.col("_p"), "s_")[:3],
-        *side_totals(flagged, F.lit(1), F.lit(True), "o_")[:3],
+        *side_totals(flagged, F.lit(1), F.col("_p"), "s_", **kw)[:3],
+        *side_totals(flagged, F.lit(1), F.lit(True), "o_", **kw)[:3],
     )
     known = is_known_country(F.col("country_primary"), unknown)
     totals = by_country.agg(
@@ -234,26 +252,26 @@ def kpi_rows(totals: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def comparison_report(
-    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR
+    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR, labels: Labels = Labels()
 ) -> DataFrame:
     """The one-row selection-versus-catalog report; no row when the selection is empty."""
     flagged = flag_selection(cat, filters, floor)
-    report = build_report(_with_genres(_totals(flagged), _genre_leaders(flagged)), [])
+    report = build_report(_with_genres(_totals(flagged, labels), _genre_leaders(flagged)), [])
     return report.where(F.col("selected_titles") > 0)
 
 
-def _report_values(cat: DataFrame, filters: Filters, floor: int) -> DataFrame:
-    totals = _totals(flag_selection(cat, filters, floor)).withColumns(
+def _report_values(cat: DataFrame, filters: Filters, floor: int, labels: Labels = Labels()) -> DataFrame:
+    totals = _totals(flag_selection(cat, filters, floor), labels).withColumns(
         {"s_genre": F.lit(None).cast("string"), "o_genre": F.lit(None).cast("string")}
     )
     return build_report(totals, [])
 
 
 def selection_coverage(
-    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR
+    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR, labels: Labels = Labels()
 ) -> DataFrame:
     """One row: selected rows, catalog rows and the selection's share of the catalog."""
-    return _report_values(cat, filters, floor).select(
+    return _report_values(cat, filters, floor, labels).select(
         F.col("selected_titles").alias("selected"),
         F.col("overall_titles").alias("overall"),
         F.col("coverage_pct").alias("pct"),
@@ -261,10 +279,10 @@ def selection_coverage(
 
 
 def mean_year_shift(
-    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR
+    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR, labels: Labels = Labels()
 ) -> DataFrame:
     """One row: rounded mean year of the selection and of the catalog, and their difference."""
-    return _report_values(cat, filters, floor).select(
+    return _report_values(cat, filters, floor, labels).select(
         F.col("mean_year_selected").alias("selected"),
         F.col("mean_year_overall").alias("overall"),
         F.col("mean_year_diff").alias("diff"),
@@ -272,10 +290,10 @@ def mean_year_shift(
 
 
 def international_share_shift(
-    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR
+    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR, labels: Labels = Labels()
 ) -> DataFrame:
     """One row: percentage of international titles on each side and the difference in points."""
-    return _report_values(cat, filters, floor).select(
+    return _report_values(cat, filters, floor, labels).select(
         F.col("intl_pct_selected").alias("selected"),
         F.col("intl_pct_overall").alias("overall"),
         F.col("intl_pct_diff").alias("diff"),
@@ -283,10 +301,10 @@ def international_share_shift(
 
 
 def movie_share_shift(
-    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR
+    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR, labels: Labels = Labels()
 ) -> DataFrame:
     """One row: percentage of movies on each side and the difference in points."""
-    return _report_values(cat, filters, floor).select(
+    return _report_values(cat, filters, floor, labels).select(
         F.col("movie_pct_selected").alias("selected"),
         F.col("movie_pct_overall").alias("overall"),
         F.col("movie_pct_diff").alias("diff"),
@@ -294,10 +312,10 @@ def movie_share_shift(
 
 
 def year_span(
-    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR
+    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR, labels: Labels = Labels()
 ) -> DataFrame:
     """One row: latest minus earliest year on each side; a single year spans 0."""
-    return _report_values(cat, filters, floor).select(
+    return _report_values(cat, filters, floor, labels).select(
         F.col("span_selected").alias("selected"), F.col("span_overall").alias("overall")
     )
 
@@ -330,7 +348,7 @@ def shift_rows(report: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def shift_directions(
-    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR
+    cat: DataFrame, filters: Filters = Filters(), floor: int = DEFAULT_FLOOR, labels: Labels = Labels()
 ) -> DataFrame:
     """Three rows: how the mean year, international share and movie share move."""
-    return shift_rows(_report_values(cat, filters, floor), [])
+    return shift_rows(_report_values(cat, filters, floor, labels), [])

@@ -164,3 +164,10 @@ def test_listing_columns(sel):
         "title", "type", "country", "year_added", "release_year", "rating", "duration",
         "listed_in", "description",
     ]
+
+
+def test_home_country_is_a_parameter(cat):
+    labels = comparison.Labels(home="India")
+    assert rows(comparison.international_share_shift(cat, labels=labels)) == [(50.0, 63.6, -13.6)]
+    renamed = comparison.Labels(movie="TV Show", show="Movie")
+    assert rows(comparison.movie_share_shift(cat, labels=renamed)) == [(25.0, 27.3, -2.3)]
