@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import Filters
-from marquee.operators import comparison, rankings, selection, sketches, summaries
+from marquee.operators import comparison, rankings, saved_selections, selection, sketches, summaries
 from marquee.operators.cleaning import prepare_catalog
 from marquee.sources.tables import read_table
 
@@ -72,3 +72,17 @@ def test_approximate_counts_within_allowance(cat):
     for r in sketches.approx_countries_per_year(cat).collect():
         e = exact_by_year[r.catalog_year]
         assert abs(r.countries - e) <= max(1, 0.05 * e)
+
+
+def test_saved_selections_do_not_depend_on_partitioning(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    raw = read_table(spark, folder, "catalog_raw")
+    saved = read_table(spark, folder, "saved_filters")
+    results = []
+    for n in (1, 5):
+        cat = prepare_catalog(raw.repartition(n))
+        results.append((
+            sorted(map(tuple, saved_selections.search_listing(saved, cat).collect()), key=str),
+            sorted(map(tuple, saved_selections.leaders_by_filter(saved, cat).collect()), key=str),
+        ))
+    assert results[0] == results[1]
