@@ -95,18 +95,22 @@ def dated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles of type TV Show."""
     return selection.filter_type(_cat(spark, data_dir), "TV Show")
 
 
 def filter_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles whose primary country is India."""
     return selection.filter_country(_cat(spark, data_dir), "India")
 
 
 def filter_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles whose cleaned rating is Unknown."""
     return selection.filter_rating(_cat(spark, data_dir), "Unknown")
 
 
 def filter_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles added from 2016 to 2019."""
     return selection.filter_year_range(_cat(spark, data_dir), 2016, 2019)
 
 
@@ -247,10 +251,12 @@ def explorer_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default listing numbered by release year, newest first."""
     return explorer.sort_titles(explorer_view(spark, data_dir), "release_year", descending=True)
 
 
 def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default listing rows whose title or synopsis matches élite, in any case."""
     return explorer.search_titles(explorer_view(spark, data_dir), "élite")
 
 
@@ -315,6 +321,7 @@ def search_match_counts_by_filter(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def search_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved selection's searched, sorted listing; logs selections with invalid terms."""
     saved = _saved(spark, data_dir)
     for row in saved_selections.invalid_search_selections(saved).collect():
         log.warning("saved selection %s has an invalid search pattern %r", row.filter_id, row.search_term)
@@ -338,6 +345,7 @@ def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the delivered files into a new stored catalog and return it."""
     run = run_folder(spark, "catalog_csv_ingest")
     query = ingest.ingest_catalog_files(
         spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="catalog_files.parquet"
@@ -347,6 +355,7 @@ def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw records into a new stored, cleaned catalog and return it."""
     run = run_folder(spark, "catalog_stream_ingest")
     query = ingest.ingest_catalog_stream(
         spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="catalog_raw.parquet"
@@ -356,6 +365,7 @@ def catalog_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def titles_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the yearly running counts over the raw records and return the current counts."""
     run = run_folder(spark, "titles_per_year_stream")
     query = running_counts.titles_per_year_stream(
         spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="catalog_raw.parquet"
@@ -365,6 +375,7 @@ def titles_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the genre running counts over the raw records and return the current counts."""
     run = run_folder(spark, "genre_counts_stream")
     query = running_counts.genre_counts_stream(
         spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="catalog_raw.parquet"
@@ -376,9 +387,11 @@ def genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Whole dashboards -----------------------------------------------------------------------
 
 def open_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every section of the opening dashboard as (section, payload) rows."""
     return dashboard.payload_rows(dashboard.open_dashboard(_cat(spark, data_dir), keep=True))
 
 
 def filtered_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard section for every saved selection as (filter_id, section, payload)."""
     sections = dashboard.filtered_dashboard(_saved(spark, data_dir), _cat(spark, data_dir))
     return dashboard.payload_rows(sections, keys=("filter_id",))
