@@ -374,9 +374,16 @@ def search_listing(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR)
     )
 
 
-def search_match_counts_by_filter(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
-    """Listing rows per saved selection with a valid (or no) search term; 0 when none match."""
-    counts = _searched_listing(saved, cat, floor).groupBy("filter_id").agg(F.count(F.lit(1)).alias("titles"))
+def search_match_counts_by_filter(
+    saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, listing: DataFrame | None = None
+) -> DataFrame:
+    """Listing rows per saved selection with a valid (or no) search term; 0 when none match.
+
+    Pass the ``search_listing`` result as ``listing`` when it is computed anyway: the counts
+    then read its shuffle instead of searching the catalog again.
+    """
+    rows = listing if listing is not None else _searched_listing(saved, cat, floor)
+    counts = rows.groupBy("filter_id").agg(F.count(F.lit(1)).alias("titles"))
     valid = saved.where(
         F.col("search_term").isNull() | is_valid_pattern(F.col("search_term"))
     ).select("filter_id")

@@ -84,6 +84,7 @@ def filtered_dashboard(saved: DataFrame, cat: DataFrame, floor: int = selection.
     """
     s = saved_selections
     cells = s.selection_cells(saved, cat, floor, keep=True)
+    listing = s.search_listing(saved, cat, floor)
     return {
         "kpis": s.kpi_summary_by_filter(saved, cat, floor, cells=cells),
         "titles_per_year": s.titles_per_year_by_filter(saved, cat, floor, cells=cells),
@@ -93,7 +94,7 @@ def filtered_dashboard(saved: DataFrame, cat: DataFrame, floor: int = selection.
         "rating_distribution": s.rating_distribution_by_filter(saved, cat, floor, cells=cells),
         "top_genres": s.top_genres_by_filter(saved, cat, floor, cells=cells),
         "leaders": s.leaders_by_filter(saved, cat, floor, cells=cells),
-        "listing_count": s.search_match_counts_by_filter(saved, cat, floor),
-        "listing": s.search_listing(saved, cat, floor),
+        "listing_count": s.search_match_counts_by_filter(saved, cat, floor, listing=listing),
+        "listing": listing,
         "comparison": s.comparison_reports_by_filter(saved, cat, floor, cells=cells),
     }
