@@ -47,9 +47,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
-def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier line of the corpus, exactly or nearly."""
-    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the lines of each document that repeat an earlier line, exactly or nearly."""
+    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,63 +31,59 @@ def word_rarity(documents: DataFrame) -> Column:
 
 
 def _tokens(line: Column, rarity: Column) -> Column:
-    """The distinct words of a line as numbers, the rarest first: class, then 56 bits of hash."""
+    """The distinct words of a line as 32-bit numbers, the rarest first.
+
+    Words are put in order of their class of rarity, then of their hash, and keep 32 bits of it.
+    """
     hashes = F.transform(_words(line), lambda w: F.xxhash64(w))
-    codes = F.transform(
-        hashes,
-        lambda h: F.shiftleft(F.get(rarity, h.bitwiseAND(F.lit(RARITY_SLOTS - 1))), 56).bitwiseOR(F.shiftrightunsigned(h, 8)),
-    )
-    return F.sort_array(F.array_distinct(codes))
+    rare = lambda h: F.coalesce(F.get(rarity, h.bitwiseAND(F.lit(RARITY_SLOTS - 1))), F.lit(0).cast("bigint"))
+    codes = F.transform(hashes, lambda h: F.shiftleft(rare(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8)))
+    return F.transform(F.sort_array(F.array_distinct(codes)), lambda c: F.shiftright(F.shiftleft(c, 32), 32).cast("int"))
 
 
 def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(a, b)`` of token sets that can reach ``similarity``.
 
-    ``sets`` has ``key``, ``n`` and ``prefix``, the rarest tokens. Two similar sets share one of
-    these. Sizes must fit, and so must what the places of the shared token leave to share.
+    Two similar sets share one of their rarest tokens. Their sizes must fit, and so must what
+    the places of the shared token leave to share.
     """
-    each = sets.select("key", "n", F.posexplode("prefix").alias("i", "token"))
+    size = F.size("tokens")
+    prefix = F.slice("tokens", F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1)
+    each = sets.select("key", size.alias("n"), F.posexplode(prefix).alias("i", "token"))
     one = each.select("token", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("i").alias("i_a"))
     two = each.select("token", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("i").alias("i_b"))
     most = F.least("i_a", "i_b") + F.least(F.col("n_a") - F.col("i_a"), F.col("n_b") - F.col("i_b"))
-    total = F.col("n_a") + F.col("n_b")
     fits = (F.col("a") < F.col("b")) & (F.least("n_a", "n_b") + 1e-9 >= similarity * F.greatest("n_a", "n_b"))
-    return one.join(two, "token").where(fits & (most * (1 + similarity) + 1e-9 >= similarity * total)).select("a", "b").distinct()
+    enough = most * (1 + similarity) + 1e-9 >= similarity * (F.col("n_a") + F.col("n_b"))
+    return one.join(two, "token").where(fits & enough).select("a", "b").distinct()
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
-    """``(doc_id, lines)``: the numbers, from 0, of each document's lines to remove.
+    """``(doc_id, lines)``: the numbers, from 0, of the lines to remove from each document.
 
     Two lines match if the sets of their words have a Jaccard similarity of ``similarity`` or
     more. A line goes if any earlier line matches it, in order of ``doc_id``, then line; the
-    first stays. Lines with fewer than ``least_words`` distinct words always stay. Lines of
-    equal sets are one class, represented by its first line, so copies are never paired up.
-    Words are compared by 56 bits of their hash.
+    first stays. Lines with fewer than ``least_words`` distinct words always stay. Documents
+    that keep all lines have no row. Lines of equal sets are one class, so copies are never
+    paired up. The words of all lines are stored once, as 32-bit hashes, in the session's
+    shared folder.
     """
     rarity = word_rarity(documents)
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = lines.select("doc_id", "line", _tokens(F.col("words"), rarity).alias("tokens"))
-    size = F.size("tokens")
-    prefix = F.slice("tokens", F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1)
+    lines = lines.select("doc_id", "line", _tokens(F.col("words"), rarity).alias("tokens")).where(F.size("tokens") >= least_words)
     stored = run_folder(documents.sparkSession, "lines")
-    lines.where(size >= least_words).select(
-        "doc_id", "line", F.xxhash64("tokens").alias("key"), size.alias("n"), prefix.alias("prefix")
-    ).write.parquet(stored)
+    lines.select("doc_id", "line", F.xxhash64("tokens").alias("key"), "tokens").write.parquet(stored)
     lines = documents.sparkSession.read.parquet(stored)
     place = F.struct("doc_id", "line")
     first = lines.groupBy("key").agg(F.min(place).alias("first"))
-    sets = lines.groupBy("key").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    pairs = _candidates(sets, similarity).checkpoint()
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(first, "key").select("key", "first", F.col("first.doc_id").alias("_id"))
-    texts = documents.select("doc_id", "text")
-    found = asked.join(texts, asked["_id"] == texts["doc_id"])
-    found = found.select("key", "first", _tokens(F.get(F.split("text", "\n"), F.col("first.line")), rarity).alias("tokens"))
-    found = found.where(F.xxhash64("tokens") == F.col("key"))
-    one = found.select(*(F.col(c).alias(f"{c}_a") for c in found.columns))
-    two = found.select(*(F.col(c).alias(f"{c}_b") for c in found.columns))
-    both = pairs.join(one, F.col("a") == F.col("key_a")).join(two, F.col("b") == F.col("key_b"))
+    sets = lines.groupBy("key").agg(F.first("tokens").alias("tokens"))
+    both = _candidates(sets, similarity)
+    for side in "ab":
+        both = both.join(sets.select(F.col("key").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    alike = both.where(shared * (1 + similarity) + 1e-9 >= similarity * (F.size("tokens_a") + F.size("tokens_b")))
+    alike = both.where(shared * (1 + similarity) + 1e-9 >= similarity * (F.size("tokens_a") + F.size("tokens_b"))).select("a", "b")
+    for side in "ab":
+        alike = alike.join(first.select(F.col("key").alias(side), F.col("first").alias(f"first_{side}")), side)
     later = alike.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
     judged = first.join(later.withColumn("later", F.lit(True)), "key", "left")
     repeats = lines.select("doc_id", "line", "key").join(judged, "key").where(F.col("later") | (place != F.col("first")))
