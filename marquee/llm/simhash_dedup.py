@@ -53,12 +53,13 @@ def simhash(documents: DataFrame, shingle: int = 3) -> DataFrame:
     return documents.select("doc_id", prints("text").alias("print"))
 
 
-def _differing(prints: DataFrame) -> DataFrame:
-    """``(print, mask)``: the bits in which a fingerprint can differ from those near it.
+def _crowded(prints: DataFrame) -> DataFrame:
+    """``(print, key, kept, mask)``: where a fingerprint may have neighbours, and the bits they
+    differ in. ``kept`` marks the bits that are not left out.
 
     Two fingerprints within three bits of each other differ in at most two once the part that
     holds one of those bits is left out. So they share a variant there that flips one bit at
-    most. Fingerprints without a shared variant have no neighbour and drop out here.
+    most. Variants that only one fingerprint has drop out here.
     """
     everything = (1 << 64) - 1
     variants = []
@@ -67,45 +68,71 @@ def _differing(prints: DataFrame) -> DataFrame:
         variants += [(kept, 0)] + [(kept, 1 << b) for b in range(64) if b not in part]
     ball = F.array(*(F.struct(F.lit(_signed(k)).alias("kept"), F.lit(_signed(f)).alias("flip")) for k, f in variants))
     keys = prints.select("print", F.explode(ball).alias("v")).select(
-        "print", F.col("print").bitwiseAND(F.col("v.kept")).bitwiseXOR(F.col("v.flip")).alias("key")
+        "print", "v.kept", F.col("print").bitwiseAND(F.col("v.kept")).bitwiseXOR(F.col("v.flip")).alias("key")
     )
-    group = Window.partitionBy("key")
+    group = Window.partitionBy("key", "kept")
     mask = F.bit_or("print").over(group).bitwiseXOR(F.bit_and("print").over(group))
-    return keys.select("print", mask.alias("mask")).where("mask <> 0").groupBy("print").agg(F.bit_or("mask").alias("mask"))
+    return keys.select("print", "key", "kept", mask.alias("mask")).where("mask <> 0")
+
+
+def _bits(mask: Column) -> Column:
+    one = F.array(*(F.lit(_signed(1 << b)) for b in range(64)))
+    return F.filter(one, lambda b: b.bitwiseAND(mask) != 0)
+
+
+def _inner(crowded: DataFrame, flips: int) -> DataFrame:
+    """Each fingerprint, with up to ``flips`` (0 or 1) of the bits flipped in which a neighbour can differ."""
+    rows = crowded.groupBy("print").agg(F.bit_or("mask").alias("mask"))
+    ball = F.array(F.lit(0).cast("long"))
+    ball = F.concat(ball, _bits(F.col("mask"))) if flips else ball
+    return rows.select("print", F.explode(ball).alias("flip")).select("print", F.col("print").bitwiseXOR(F.col("flip")).alias("variant"), F.lit(False).alias("outer"))
+
+
+def _outer(crowded: DataFrame, flips: int) -> DataFrame:
+    """Each fingerprint with ``flips`` (1 or 2) bits flipped that lead towards a neighbour.
+
+    Of three differing bits, one lies alone in its part, or all lie in one part. With that part
+    left out, the two fingerprints met after one flip of each, or as they are. So it is enough
+    to flip the bit that was flipped there and one of the part, or two of the part.
+    """
+    left_out = _bits(F.col("mask").bitwiseAND(F.bitwise_not("kept")))
+    own = F.col("print").bitwiseXOR(F.col("key")).bitwiseAND(F.col("kept"))
+    pairs = F.flatten(F.transform("bits", lambda b: F.transform(F.filter("bits", lambda c: c > b), lambda c: b.bitwiseXOR(c))))
+    rows = crowded.withColumn("own", own).withColumn("bits", left_out if flips == 2 else _bits(F.col("mask")))
+    ball = F.when(F.col("own") == 0, pairs).otherwise(F.transform("bits", lambda b: b.bitwiseXOR(F.col("own")))) if flips == 2 else F.col("bits")
+    return rows.select("print", F.explode(ball).alias("flip")).select("print", F.col("print").bitwiseXOR(F.col("flip")).alias("variant"), F.lit(True).alias("outer"))
+
+
+def _meet(variants: DataFrame) -> DataFrame:
+    """Link all that meet at a variant to the smallest of the inner ones there."""
+    centre = F.min(F.when(~F.col("outer"), F.col("print"))).over(Window.partitionBy("variant"))
+    return variants.select(F.col("print").alias("a"), centre.alias("b")).where("a <> b").distinct()
 
 
 def near_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     """Links ``(a, b)`` that join all fingerprints ``max_distance`` (1 to 3) or fewer bits apart.
 
     ``prints`` has distinct values in its column ``print``. Each emits every variant within
-    half the distance; for an odd distance those with an even number of set bits also emit the
-    variants one bit further out. Two fingerprints within the distance then meet at a variant
-    between them. All that meet at a variant are linked to the smallest of the inner ones,
-    which is never further away than allowed, so a group of thousands of near copies gives
-    as many links, not all its pairs. Only bits in which a neighbour can differ are flipped.
+    half the distance, rounded down, and is linked to those it meets there. For an odd distance
+    that leaves the pairs that are just so far apart. One of each pair must emit the variants
+    one bit further out. That falls to the fingerprints which are not in the group that
+    already has most members nearby. Whatever meets at a variant is linked to one of the inner
+    ones, which is never further away than allowed. So a group of thousands of near copies
+    gives as many links, not all its pairs.
     """
     if not 1 <= max_distance <= 3:
         raise ValueError("max_distance must be 1, 2 or 3")
-    inner, outer = max_distance // 2, max_distance % 2
-    one = F.array(*(F.lit(_signed(1 << b)) for b in range(64)))
-    near = _differing(prints).withColumn("bits", F.filter(one, lambda b: b.bitwiseAND(F.col("mask")) != 0))
-
-    def flipped(*bits: Column) -> Column:
-        value = F.col("print")
-        for bit in bits:
-            value = value.bitwiseXOR(bit)
-        return F.struct(value.alias("variant"), F.lit(len(bits) > inner).alias("outer"))
-
-    balls = [F.array(flipped()), F.transform("bits", lambda b: flipped(b))]
-    balls.append(
-        F.flatten(F.transform("bits", lambda b: F.transform(F.filter("bits", lambda c: c > b), lambda c: flipped(b, c))))
-    )
-    even = F.bit_count("print") % 2 == 0
-    none = F.array().cast("array<struct<variant:bigint,outer:boolean>>")
-    emitted = balls[: inner + 1] + ([F.when(even, balls[inner + 1]).otherwise(none)] if outer else [])
-    met = near.select("print", F.explode(F.concat(*emitted)).alias("v")).select("print", "v.variant", "v.outer")
-    centre = F.min(F.when(~F.col("outer"), F.col("print"))).over(Window.partitionBy("variant"))
-    links = met.select(F.col("print").alias("a"), centre.alias("b")).where("a <> b").distinct()
+    half = max_distance // 2
+    crowded = _crowded(prints).checkpoint()
+    links = _meet(_inner(crowded, half)).checkpoint()
+    if max_distance % 2:
+        roots = connected_components(links)
+        placed = crowded.join(roots, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print"))
+        sizes = placed.groupBy("key", "kept", "root").agg(F.count("*").alias("n"))
+        hosts = sizes.groupBy("key", "kept").agg(F.max(F.struct("n", "root")).alias("host"), F.count("*").alias("groups"))
+        apart = placed.join(hosts.where("groups > 1"), ["key", "kept"]).withColumn("guest", F.col("root") != F.col("host.root"))
+        apart = apart.select("print", "key", "kept", "mask", "guest").checkpoint()
+        links = links.union(_meet(_inner(apart, half).union(_outer(apart.where("guest"), half + 1))))
     return links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 
 
