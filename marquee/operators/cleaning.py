@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,6 +118,17 @@ def prepare_catalog(raw: DataFrame, layouts: Sequence[str] = DATE_LAYOUTS) -> Da
     return primary_country(cat)
 
 
+def current_catalog(raw: DataFrame) -> DataFrame:
+    """The cleaned catalog with each title once, as its latest delivery states it.
+
+    Records are taken whole. Of several with the latest ``ingested_at`` the one that is lowest
+    as delivered stays, compared column by column in table order with nulls last.
+    """
+    order = [F.col("ingested_at").desc()] + [F.col(c).asc_nulls_last() for c in raw.columns]
+    latest = F.row_number().over(Window.partitionBy("show_id").orderBy(*order))
+    return prepare_catalog(raw.withColumn("_latest", latest).where("_latest = 1").drop("_latest"))
+
+
 def explode_genres(df: DataFrame, separator: str = LIST_SEPARATOR) -> DataFrame:
     """One row per stripped genre token of ``listed_in``, in a new ``genre`` column.
 

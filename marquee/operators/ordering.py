@@ -23,21 +23,18 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... within each group in ``order``, computed with a global sort.
 
-    The per-partition counts and the rows they number read the same range-partitioned
-    shuffle: both branches share one exchange, which Spark computes once and reuses. Each
-    partition's rows are fixed by the range bounds and the row keys, so a re-run of lost
-    shuffle output after an executor failure lands the same rows in the same partitions.
-    Only the order of rows equal in every sort key may differ, and such rows share a run.
+    The sorted rows are checkpointed with their partition and place. Both the counts of each
+    partition and the rows they number are read from there, so they always agree, whatever
+    the planner reuses and whichever executors are lost.
     """
     keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
-    # An explicit partition count: the adaptive planner never coalesces this shuffle, so both
-    # readers see the same partition ids.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())
+        .checkpoint()
     )
     # One row per (partition, group): at most partitions + groups rows, because the sort puts
     # each group in a contiguous run and each partition boundary splits at most one run.
@@ -55,6 +52,6 @@ def number_rows(
     )
     cond = [F.col("_part") == F.col("_run_part")]
     cond += [F.col(g).eqNullSafe(F.col(f"_run_{g}")) for g in groups]
-    numbered = tagged.join(F.broadcast(runs), on=cond)
+    numbered = tagged.join(runs, on=cond)
     position = (F.col("_before") + F.col("_idx") - F.col("_first") + 1).cast("int")
     return numbered.select(*df.columns, position.alias(name))

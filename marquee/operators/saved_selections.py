@@ -10,8 +10,8 @@ fails the filter is ever produced, and there is no cross join.
 Summaries never join raw rows: the catalog is first aggregated into cells keyed by (type,
 primary country, rating, year[, genre]) with additive counts, a partial-then-final aggregate
 whose size is bounded by the number of distinct keys, not by the number of titles. Only these
-cells meet the selections. The selections table is broadcast when its row count is within
-``MAX_BROADCAST_SELECTIONS``; beyond that the join shuffles like any other.
+cells meet the selections. Spark broadcasts the selections table if it is small; otherwise the
+join is shuffled, with keys salted so that none holds the whole catalog.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ from marquee.operators.rankings import TOP_COUNTRIES, TOP_GENRES, leader
 from marquee.operators.selection import DEFAULT_FLOOR, default_range, is_known_country
 from marquee.operators.summaries import _with_share_and_label, with_shares
 
-MAX_BROADCAST_SELECTIONS = 200_000
+#: Parts that titles with equal filter values are dealt into when they meet the selections.
+SALTS = 32
+
 CELL_KEYS = ("type", "country_primary", "rating", "catalog_year")
 _FIELDS = (("type", "type", 4), ("country", "country_primary", 2), ("rating", "rating", 1))
 
@@ -58,12 +60,6 @@ def resolve_selections(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FL
     )
 
 
-def _bounded_broadcast(resolved: DataFrame, saved: DataFrame) -> DataFrame:
-    # The row count of the saved table is the size of the resolved side; counting it reads
-    # only that small table.
-    return F.broadcast(resolved) if saved.count() <= MAX_BROADCAST_SELECTIONS else resolved
-
-
 def match_selections(
     df: DataFrame, saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR,
     carry: tuple[str, ...] = (),
@@ -73,7 +69,7 @@ def match_selections(
     ``df`` holds catalog rows or cells with ``type``, ``country_primary``, ``rating`` and
     ``catalog_year``. ``carry`` names selection columns to keep (search and sort settings).
     """
-    sel = _bounded_broadcast(resolve_selections(saved, cat, floor), saved)
+    sel = resolve_selections(saved, cat, floor)
     return _join_selections(df, sel, carry)
 
 
@@ -92,9 +88,13 @@ def _join_selections(df: DataFrame, sel: DataFrame, carry: tuple[str, ...] = ())
         )
         + ")"
     )
-    keyed = df.withColumn("_pattern", F.explode(patterns))
+    # Every title has the key "any type, country and rating". Each selection comes once for every
+    # salt, so where Spark shuffles the join such a key is dealt to many tasks.
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int"))
+    keyed = salted.withColumn("_pattern", F.explode(patterns))
+    sel = sel.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     key = keyed["_pattern"]
-    cond = [key.getField("_mask") == sel["_mask"]]
+    cond = [keyed["_salt"] == sel["_salt"], key.getField("_mask") == sel["_mask"]]
     cond += [key.getField(f"_k_{f}").eqNullSafe(sel[f"_k_{f}"]) for f, _, _ in _FIELDS]
     # Written so that the optimizer infers no "year is not null" filter for the cells: every
     # branch built on the same cells then keeps one identical subtree, and Spark computes the
@@ -146,7 +146,7 @@ def selection_cells(
     """
     cells, genres = catalog_cells(cat), genre_cells(cat)
     # The default year range is taken from the cells, which hold the catalog's years.
-    sel = _bounded_broadcast(resolve_selections(saved, cells, floor), saved)
+    sel = resolve_selections(saved, cells, floor)
     matched, matched_genres = _join_selections(cells, sel), _join_selections(genres, sel)
     if keep:
         cells, genres, matched, matched_genres = (

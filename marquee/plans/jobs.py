@@ -76,6 +76,11 @@ def prepare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cat(spark, data_dir)
 
 
+def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned catalog with each title once, as its latest delivery states it."""
+    return cleaning.current_catalog(read_table(spark, data_dir, "catalog_raw"))
+
+
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.explode_genres(_cat(spark, data_dir))
 

@@ -201,3 +201,16 @@ def test_backfill_parses_text_dates(spark):
     df = spark.createDataFrame([("abc", "March 3, 2016"), ("2020", "March 3, 2016")], "year_added string, date_added string")
     got = [r.catalog_year for r in cleaning.backfill_year(cleaning.coerce_year(df)).collect()]
     assert got == [2016, 2020]
+
+
+def test_current_catalog_keeps_the_latest_delivery(spark):
+    rows = [
+        (1, "b", None, "2020-01-01 00:00:00"), (1, "a", "PG", "2021-01-01 00:00:00"), (1, "a", None, "2021-01-01 00:00:00"),
+        (2, None, "R", "2020-01-01 00:00:00"), (2, "x", "G", "2020-01-01 00:00:00"), (2, "x", "G", "2020-01-01 00:00:00"),
+    ]
+    raw = spark.createDataFrame(rows, "show_id long, title string, rating string, at string").select(
+        "show_id", "title", "rating", F.lit("US").alias("country"), F.lit("2019").alias("year_added"),
+        F.lit(None).cast("string").alias("date_added"), F.to_timestamp("at").alias("ingested_at"),
+    )
+    got = {r.show_id: (r.title, r.rating) for r in cleaning.current_catalog(raw).collect()}
+    assert got == {1: ("a", "PG"), 2: ("x", "G")}

@@ -32,3 +32,17 @@ def test_number_rows_without_groups(spark):
     positions = {r.id: r.position for r in got.collect()}
     want = sorted(range(5000), key=lambda i: ((i * 7919) % 1000, i))
     assert [positions[i] for i in want] == list(range(1, 5001))
+
+
+def test_number_rows_without_reuse_and_with_a_column_outside_the_keys(spark):
+    setting = "spark.sql.exchange.reuse"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        df = spark.range(0, 300_000, numPartitions=7).select((F.col("id") * 7919 % 300_007).alias("k"), F.rand(1).alias("other"))
+        got = number_rows(df, [F.col("k").asc()])
+        ordered = got.agg(F.count_distinct("position"), F.max("position"), F.min("position")).first()
+        assert tuple(ordered) == (300_000, 300_000, 1)
+        assert got.where("position = 1").first().k == 0
+    finally:
+        spark.conf.set(setting, before)

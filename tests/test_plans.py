@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import sql
 from marquee.plans import jobs
@@ -41,7 +42,9 @@ def test_listing_sorts_by_range(spark, small_dir):
     text = plan(df)
     # The only window runs over per-partition row counts, never over the listing's rows.
     assert text.count("Window [") == 1 and "Window [sum(_n" in text
-    assert "rangepartitioning" in text
-    df.collect()
-    # Counts and numbered rows read one shared range shuffle.
-    assert "ReusedExchange" in plan(df)
+    # Counts and numbered rows read one stored result, which is sorted only once.
+    assert text.count("Scan ExistingRDD") == 2 and "rangepartitioning" not in text
+    # The sort spread the listing over several tasks, each with a run of positions of its own.
+    parts = df.groupBy(F.spark_partition_id().alias("part")).agg(F.min("position").alias("low"), F.max("position").alias("high"))
+    runs = sorted((r.low, r.high) for r in parts.collect())
+    assert len(runs) > 1 and all(a[1] + 1 == b[0] for a, b in zip(runs, runs[1:], strict=False))

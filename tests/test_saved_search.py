@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import saved_selections
 from marquee.operators.cleaning import prepare_catalog
@@ -73,3 +74,16 @@ def test_match_counts_match_brute_force(spark, inputs):
     expected = [(f.filter_id, counts.get(f.filter_id, 0)) for f in saved.collect() if f.filter_id not in invalid]
     got = saved_selections.search_match_counts_by_filter(saved, cat).collect()
     assert same_rows(got, expected)
+
+
+def test_selections_match_the_same_titles_without_a_broadcast(spark, small_dir):
+    saved, cat = read_table(spark, small_dir, "saved_filters"), prepare_catalog(read_table(spark, small_dir, "catalog_raw"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    count = lambda: sorted(map(tuple, saved_selections.select_catalog(saved, cat).groupBy("filter_id").agg(F.count("*"), F.bit_xor("show_id")).collect()))
+    want = count()
+    spark.conf.set(setting, "-1")
+    try:
+        assert count() == want and want
+    finally:
+        spark.conf.set(setting, before)
