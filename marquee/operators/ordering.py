@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Counts sent to every task at most, about 50 bytes each.
+MOST_BROADCAST_RUNS = 100_000
+
 
 def number_rows(
     df: DataFrame,
@@ -52,6 +55,8 @@ def number_rows(
     )
     cond = [F.col("_part") == F.col("_run_part")]
     cond += [F.col(g).eqNullSafe(F.col(f"_run_{g}")) for g in groups]
-    numbered = tagged.join(runs, on=cond)
+    # Runs are few and short, so as a rule the rows stay where they are; very many are shuffled.
+    runs = runs.checkpoint()
+    numbered = tagged.join(F.broadcast(runs) if runs.count() <= MOST_BROADCAST_RUNS else runs, on=cond)
     position = (F.col("_before") + F.col("_idx") - F.col("_first") + 1).cast("int")
     return numbered.select(*df.columns, position.alias(name))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.ordering import number_rows
 
 
-def test_number_rows_with_a_hot_group(spark):
+@pytest.mark.parametrize("most", [0, 100_000])
+def test_number_rows_with_a_hot_group(spark, monkeypatch, most):
+    monkeypatch.setattr("marquee.operators.ordering.MOST_BROADCAST_RUNS", most)
     rng = random.Random(7)
     # Made up for the test: group 0 holds half of all rows; values repeat to force ties.
     data = [(0 if i % 2 == 0 else rng.randrange(1, 40), rng.randrange(0, 50), rng.choice(["a", "b", None]))

@@ -40,8 +40,8 @@ def test_saved_selections_join_by_broadcast(spark, small_dir):
 def test_listing_sorts_by_range(spark, small_dir):
     df = jobs.sort_titles(spark, small_dir)
     text = plan(df)
-    # The only window runs over per-partition row counts, never over the listing's rows.
-    assert text.count("Window [") == 1 and "Window [sum(_n" in text
+    # No window runs over the listing's rows: their counts were summed up beforehand.
+    assert "Window [" not in text
     # Counts and numbered rows read one stored result, which is sorted only once.
     assert text.count("Scan ExistingRDD") == 2 and "rangepartitioning" not in text
     # The sort spread the listing over several tasks, each with a run of positions of its own.
