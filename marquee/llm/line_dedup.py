@@ -45,17 +45,25 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(a, b)`` of token sets that can reach ``similarity``.
 
     Two similar sets share one of their rarest tokens. Their sizes must fit, and so must what
-    the places of the shared token leave to share.
+    the places of the shared token leave to share. Each set also has 64 parities, of how many
+    of its tokens fall on each of 64 bits. Every parity in which two sets differ takes a token
+    that only one of them has, and similar sets have few of these.
     """
     size = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1)
-    each = sets.select("key", size.alias("n"), F.posexplode(prefix).alias("i", "token"))
-    one = each.select("token", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("i").alias("i_a"))
-    two = each.select("token", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("i").alias("i_b"))
+    parity = F.aggregate(
+        "tokens", F.lit(0).cast("bigint"),
+        lambda p, t: p.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), t.bitwiseAND(F.lit(63)))),
+    )
+    each = sets.select("key", size.alias("n"), parity.alias("parity"), F.posexplode(prefix).alias("i", "token"))
+    one, two = (each.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "i", "parity"))) for side in "ab")
     most = F.least("i_a", "i_b") + F.least(F.col("n_a") - F.col("i_a"), F.col("n_b") - F.col("i_b"))
-    fits = (F.col("a") < F.col("b")) & (F.least("n_a", "n_b") + 1e-9 >= similarity * F.greatest("n_a", "n_b"))
+    fits = (F.col("key_a") < F.col("key_b")) & (F.least("n_a", "n_b") + 1e-9 >= similarity * F.greatest("n_a", "n_b"))
     enough = most * (1 + similarity) + 1e-9 >= similarity * (F.col("n_a") + F.col("n_b"))
-    return one.join(two, "token").where(fits & enough).select("a", "b").distinct()
+    apart = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
+    close = apart * (1 + similarity) <= (1 - similarity) * (F.col("n_a") + F.col("n_b")) + 1e-9
+    pairs = one.join(two, "token").where(fits & close & enough)
+    return pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
