@@ -41,29 +41,91 @@ def _tokens(line: Column, rarity: Column) -> Column:
     return F.transform(F.sort_array(F.array_distinct(codes)), lambda c: F.shiftright(F.shiftleft(c, 32), 32).cast("int"))
 
 
-def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of token sets that can reach ``similarity``.
+def _parities(tokens: Column) -> list[Column]:
+    """128 parities of a token set, as two numbers: how many tokens fall on each bit, odd or even."""
 
-    Two similar sets share one of their rarest tokens. Their sizes must fit, and so must what
-    the places of the shared token leave to share. Each set also has 64 parities, of how many
-    of its tokens fall on each of 64 bits. Every parity in which two sets differ takes a token
-    that only one of them has, and similar sets have few of these.
+    def parity(half: int) -> Column:
+        def flip(p: Column, t: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), t.bitwiseAND(F.lit(63)))
+            return F.when(F.shiftright(t, 6).bitwiseAND(F.lit(1)) == half, p.bitwiseXOR(bit)).otherwise(p)
+
+        return F.aggregate(tokens, F.lit(0).cast("bigint"), flip).alias(f"odd{half}")
+
+    return [parity(0), parity(1)]
+
+
+def _line_sets(documents: DataFrame, least_words: int) -> DataFrame:
+    """Each distinct line once: ``key``, its first place, its words as tokens, and their parities."""
+    rarity = word_rarity(documents)
+    firsts = _lines(documents).groupBy("key").agg(F.min(F.struct("doc_id", "line", "text")).alias("first"))
+    sets = firsts.select("key", "first.doc_id", "first.line", _tokens(F.col("first.text"), rarity).alias("tokens"))
+    sets = sets.where(F.size("tokens") >= least_words)
+    return sets.select("*", F.size("tokens").alias("n"), *_parities(F.col("tokens")))
+
+
+def _lines(documents: DataFrame) -> DataFrame:
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    return lines.withColumn("key", F.xxhash64("text"))
+
+
+def _side(df: DataFrame, side: str, *shared: str) -> DataFrame:
+    return df.select(*(F.col(c) if c in shared else F.col(c).alias(f"{c}_{side}") for c in df.columns))
+
+
+def _may_match(similarity: float) -> Column:
+    """Whether set ``b`` comes before set ``a`` and their sizes and parities allow ``similarity``.
+
+    Every parity in which two sets differ takes a token that only one of them has, and similar
+    sets have few of these.
+    """
+    sizes = F.abs("n_a") + F.abs("n_b")
+    fits = F.least(F.abs("n_a"), F.abs("n_b")) + 1e-9 >= similarity * F.greatest(F.abs("n_a"), F.abs("n_b"))
+    apart = sum(F.bit_count(F.col(f"odd{h}_a").bitwiseXOR(F.col(f"odd{h}_b"))) for h in (0, 1))
+    close = apart * (1 + similarity) <= (1 - similarity) * sizes + 1e-9
+    earlier = F.struct("doc_id_b", "line_b", "key_b") < F.struct("doc_id_a", "line_a", "key_a")
+    return fits & close & earlier
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The keys ``a`` of pairs ``(a, b)`` whose token sets have a Jaccard similarity of ``similarity``."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    alike = shared * (1 + similarity) + 1e-9 >= similarity * (F.size("tokens_a") + F.size("tokens_b"))
+    return pairs.where(alike).select(F.col("a").alias("key")).distinct()
+
+
+def _like_the_first(sets: DataFrame, similarity: float) -> DataFrame:
+    """Keys of sets that match the earliest set with the same smallest, or the same largest, token.
+
+    Similar sets mostly share one of the two, so this settles nearly all lines of a large group
+    of near copies by one comparison or two each, without pairing them with one another.
+    """
+    known = ["doc_id", "line", "key", "n", "odd0", "odd1"]
+    each = sets.select(*known, F.explode(F.array(F.array_min("tokens"), F.array_max("tokens"))).alias("token"))
+    first = each.groupBy("token").agg(F.min(F.struct(*known)).alias("first")).select("token", "first.*")
+    pairs = _side(each, "a", "token").join(_side(first, "b", "token"), "token").where(_may_match(similarity))
+    return _verified(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), sets, similarity)
+
+
+def _like_any_earlier(sets: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
+    """Keys of the sets, other than ``settled`` ones, that match any earlier set.
+
+    Two similar sets share one of their rarest tokens, and the places of the shared token must
+    leave enough to share. Settled sets are compared with, but ask no more themselves; they
+    carry their size as a negative number, so that both sides of the join are the same rows.
     """
     size = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1)
-    parity = F.aggregate(
-        "tokens", F.lit(0).cast("bigint"),
-        lambda p, t: p.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), t.bitwiseAND(F.lit(63)))),
-    )
-    each = sets.select("key", size.alias("n"), parity.alias("parity"), F.posexplode(prefix).alias("i", "token"))
-    one, two = (each.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "i", "parity"))) for side in "ab")
-    most = F.least("i_a", "i_b") + F.least(F.col("n_a") - F.col("i_a"), F.col("n_b") - F.col("i_b"))
-    fits = (F.col("key_a") < F.col("key_b")) & (F.least("n_a", "n_b") + 1e-9 >= similarity * F.greatest("n_a", "n_b"))
-    enough = most * (1 + similarity) + 1e-9 >= similarity * (F.col("n_a") + F.col("n_b"))
-    apart = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
-    close = apart * (1 + similarity) <= (1 - similarity) * (F.col("n_a") + F.col("n_b")) + 1e-9
-    pairs = one.join(two, "token").where(fits & close & enough)
-    return pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    rare = sets.select("doc_id", "line", "key", "n", "odd0", "odd1", prefix.alias("rare"))
+    rare = rare.join(settled.withColumn("settled", F.lit(True)), "key", "left")
+    n = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n")).alias("n")
+    each = rare.select("doc_id", "line", "key", n, "odd0", "odd1", F.posexplode("rare").alias("i", "token"))
+    most = F.least("i_a", "i_b") + F.least(F.abs("n_a") - F.col("i_a"), F.abs("n_b") - F.col("i_b"))
+    enough = most * (1 + similarity) + 1e-9 >= similarity * (F.abs("n_a") + F.abs("n_b"))
+    asks = F.col("n_a") + F.abs("n_b") > F.abs("n_b")
+    pairs = _side(each, "a", "token").join(_side(each, "b", "token"), "token").where(asks & _may_match(similarity) & enough)
+    return _verified(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), sets, similarity)
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -72,29 +134,18 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     Two lines match if the sets of their words have a Jaccard similarity of ``similarity`` or
     more. A line goes if any earlier line matches it, in order of ``doc_id``, then line; the
     first stays. Lines with fewer than ``least_words`` distinct words always stay. Documents
-    that keep all lines have no row. Lines of equal sets are one class, so copies are never
-    paired up. The words of all lines are stored once, as 32-bit hashes, in the session's
-    shared folder.
+    that keep all lines have no row. Equal lines are compared once, for all of them. The words
+    of each distinct line are stored once, as 32-bit hashes, in the session's shared folder.
     """
-    rarity = word_rarity(documents)
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = lines.select("doc_id", "line", _tokens(F.col("words"), rarity).alias("tokens")).where(F.size("tokens") >= least_words)
-    stored = run_folder(documents.sparkSession, "lines")
-    lines.select("doc_id", "line", F.xxhash64("tokens").alias("key"), "tokens").write.parquet(stored)
-    lines = documents.sparkSession.read.parquet(stored)
-    place = F.struct("doc_id", "line")
-    first = lines.groupBy("key").agg(F.min(place).alias("first"))
-    sets = lines.groupBy("key").agg(F.first("tokens").alias("tokens"))
-    both = _candidates(sets, similarity)
-    for side in "ab":
-        both = both.join(sets.select(F.col("key").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    alike = both.where(shared * (1 + similarity) + 1e-9 >= similarity * (F.size("tokens_a") + F.size("tokens_b"))).select("a", "b")
-    for side in "ab":
-        alike = alike.join(first.select(F.col("key").alias(side), F.col("first").alias(f"first_{side}")), side)
-    later = alike.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
-    judged = first.join(later.withColumn("later", F.lit(True)), "key", "left")
-    repeats = lines.select("doc_id", "line", "key").join(judged, "key").where(F.col("later") | (place != F.col("first")))
+    spark, stored = documents.sparkSession, run_folder(documents.sparkSession, "lines")
+    _line_sets(documents, least_words).write.parquet(f"{stored}/sets")
+    sets = spark.read.parquet(f"{stored}/sets")
+    _like_the_first(sets, similarity).write.parquet(f"{stored}/settled")
+    settled = spark.read.parquet(f"{stored}/settled")
+    later = settled.union(_like_any_earlier(sets, settled, similarity)).withColumn("later", F.lit(True))
+    judged = sets.select("key", F.struct("doc_id", "line").alias("first")).join(later, "key", "left")
+    repeats = _lines(documents).select("doc_id", "line", "key").join(judged, "key")
+    repeats = repeats.where(F.col("later") | (F.struct("doc_id", "line") != F.col("first")))
     return repeats.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
