@@ -11,6 +11,8 @@ from marquee.plans.paths import run_folder
 
 #: Slots in which words are counted by hash, to tell rare from frequent ones.
 RARITY_SLOTS = 1 << 16
+#: Numbers spread over the 32-bit tokens; similar sets mostly have the same token nearest to each.
+LANDMARKS = (0, -1, 0x2AAAAAAA, -0x2AAAAAAA)
 
 
 def _words(line: Column) -> Column:
@@ -36,30 +38,28 @@ def _tokens(line: Column, rarity: Column) -> Column:
     Words are put in order of their class of rarity, then of their hash, and keep 32 bits of it.
     """
     hashes = F.transform(_words(line), lambda w: F.xxhash64(w))
-    rare = lambda h: F.coalesce(F.get(rarity, h.bitwiseAND(F.lit(RARITY_SLOTS - 1))), F.lit(0).cast("bigint"))
+    rare = lambda h: F.get(rarity, h.bitwiseAND(F.lit(RARITY_SLOTS - 1)))
     codes = F.transform(hashes, lambda h: F.shiftleft(rare(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8)))
     return F.transform(F.sort_array(F.array_distinct(codes)), lambda c: F.shiftright(F.shiftleft(c, 32), 32).cast("int"))
 
 
 def _parities(tokens: Column) -> list[Column]:
-    """128 parities of a token set, as two numbers: how many tokens fall on each bit, odd or even."""
+    """128 parities of a token set, as two numbers: how many tokens fall on each bit, odd or even.
 
-    def parity(half: int) -> Column:
-        def flip(p: Column, t: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), t.bitwiseAND(F.lit(63)))
-            return F.when(F.shiftright(t, 6).bitwiseAND(F.lit(1)) == half, p.bitwiseXOR(bit)).otherwise(p)
-
-        return F.aggregate(tokens, F.lit(0).cast("bigint"), flip).alias(f"odd{half}")
-
-    return [parity(0), parity(1)]
+    The low six bits of a token name its bit, its sign the number.
+    """
+    one = F.lit(1).cast("bigint")
+    flip = lambda p, t: p.bitwiseXOR(F.call_function("shiftleft", one, t))
+    odd0 = F.aggregate(tokens, F.lit(0).cast("bigint"), lambda p, t: F.when(t < 0, flip(p, t)).otherwise(p))
+    odd1 = F.aggregate(tokens, F.lit(0).cast("bigint"), lambda p, t: F.when(t < 0, p).otherwise(flip(p, t)))
+    return [odd0.alias("odd0"), odd1.alias("odd1")]
 
 
-def _line_sets(documents: DataFrame, least_words: int) -> DataFrame:
+def _line_sets(documents: DataFrame) -> DataFrame:
     """Each distinct line once: ``key``, its first place, its words as tokens, and their parities."""
     rarity = word_rarity(documents)
     firsts = _lines(documents).groupBy("key").agg(F.min(F.struct("doc_id", "line", "text")).alias("first"))
     sets = firsts.select("key", "first.doc_id", "first.line", _tokens(F.col("first.text"), rarity).alias("tokens"))
-    sets = sets.where(F.size("tokens") >= least_words)
     return sets.select("*", F.size("tokens").alias("n"), *_parities(F.col("tokens")))
 
 
@@ -96,15 +96,22 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def _like_the_first(sets: DataFrame, similarity: float) -> DataFrame:
-    """Keys of sets that match the earliest set with the same smallest, or the same largest, token.
+    """Keys of sets that match the earliest set of a group of sets with a token in common.
 
-    Similar sets mostly share one of the two, so this settles nearly all lines of a large group
-    of near copies by one comparison or two each, without pairing them with one another.
+    A set joins one group for each of ``LANDMARKS``: that of its token nearest to the landmark,
+    which similar sets mostly share. Groups are split in eight by different bits of the key, so
+    no group is hot and a set meets different first sets. This settles nearly all lines of a
+    large group of near copies by a few comparisons each, without pairing them with one another.
     """
     known = ["doc_id", "line", "key", "n", "odd0", "odd1"]
-    each = sets.select(*known, F.explode(F.array(F.array_min("tokens"), F.array_max("tokens"))).alias("token"))
-    first = each.groupBy("token").agg(F.min(F.struct(*known)).alias("first")).select("token", "first.*")
-    pairs = _side(each, "a", "token").join(_side(first, "b", "token"), "token").where(_may_match(similarity))
+    groups = []
+    for i, landmark in enumerate(LANDMARKS):
+        nearest = F.array_min(F.transform("tokens", lambda t: t.bitwiseXOR(F.lit(landmark))))
+        part = F.shiftright("key", 3 * i).bitwiseAND(F.lit(7))
+        groups.append(F.xxhash64(F.lit(i), nearest, part))
+    each = sets.select(*known, F.explode(F.array(*groups)).alias("group"))
+    first = each.groupBy("group").agg(F.min(F.struct(*known)).alias("first")).select("group", "first.*")
+    pairs = _side(each, "a", "group").join(_side(first, "b", "group"), "group").where(_may_match(similarity))
     return _verified(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), sets, similarity)
 
 
@@ -138,8 +145,8 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     of each distinct line are stored once, as 32-bit hashes, in the session's shared folder.
     """
     spark, stored = documents.sparkSession, run_folder(documents.sparkSession, "lines")
-    _line_sets(documents, least_words).write.parquet(f"{stored}/sets")
-    sets = spark.read.parquet(f"{stored}/sets")
+    _line_sets(documents).write.parquet(f"{stored}/sets")
+    sets = spark.read.parquet(f"{stored}/sets").where(F.col("n") >= least_words)
     _like_the_first(sets, similarity).write.parquet(f"{stored}/settled")
     settled = spark.read.parquet(f"{stored}/settled")
     later = settled.union(_like_any_earlier(sets, settled, similarity)).withColumn("later", F.lit(True))
