@@ -4,8 +4,8 @@ Each delivered file arrives whole, as one row of ``(file_name, body)``: a table
 a folder read with ``wholetext``. Files differ in their headers, so values are bound to columns
 by each file's own header. Parsing uses Spark's regular-expression and array functions only:
 records are split at line ends outside quotes, fields at commas outside quotes, and the file's
-header gives each field its column. A file is one row, so there is no shuffle and each task
-parses whole files.
+header gives each field its column. One task splits a file into records; all tasks share the
+work of reading their fields.
 """
 
 from __future__ import annotations
@@ -42,18 +42,23 @@ MISSING_TOKENS = (
 
 # A byte-order mark at the start of a file (a regex escape, read by Java's regex engine).
 _BOM = r"^\uFEFF"
-# One record: runs of unquoted characters other than line ends, and quoted chunks, which may
-# hold commas, line ends and doubled quotes. Possessive quantifiers keep matching linear.
-_RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-# One field: a quoted field, or anything up to the next comma, starting after a comma or at the
-# start of the record.
-_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A quoted chunk: it may hold commas, line ends and doubled quotes, and ends with the file at the
+# latest. Possessive quantifiers keep matching linear.
+_QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)'
+# A field opens with a quoted chunk or not at all; later quotes are plain text, as is a carriage
+# return without a line feed.
+_UNTIL_END = rf'(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+'
+# One record that is not blank, up to a line end outside quotes.
+_RECORD = rf'(?:(?!\r?\n|\z){_UNTIL_END}(?:,{_UNTIL_END})*+)'
+# One field of a record, starting after a comma or at the start of the record.
+_FIELD = rf'(?<=^|,)((?:{_QUOTED})?+[^,]*+)'
+# The quoted chunk of a field, without its quotes, and what follows it.
+_CHUNK = r'(?s)^"((?:[^"]++|"")*+)"?+(.*)$'
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, _CHUNK, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _CHUNK, 2))).otherwise(field)
 
 
 def _fields(record: Column) -> Column:
@@ -61,20 +66,17 @@ def _fields(record: Column) -> Column:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """One row per data record: ``file_name``, the file's ``header`` names and the ``fields``."""
+    """One row per data record: ``file_name``, the file's ``header`` names and the ``fields``.
+
+    Records are dealt out over all tasks before their fields are read, so a large file does not
+    stay with one task.
+    """
     body = F.regexp_replace(F.col("body"), _BOM, "")
-    records = F.regexp_extract_all(body, F.lit(_RECORD), 0)
-    per_file = files.select(
-        "file_name",
-        F.transform(records, _fields).alias("_rows"),
-    )
-    return per_file.select(
-        "file_name",
-        F.col("_rows")[0].alias("header"),
-        F.posexplode(F.slice(F.col("_rows"), 2, F.greatest(F.size("_rows") - 1, F.lit(0)))).alias(
-            "record", "fields"
-        ),
-    )
+    per_file = files.select("file_name", F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("_rows"))
+    data = F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(0)))
+    records = per_file.select("file_name", F.get("_rows", F.lit(0)).alias("_head"), F.posexplode(data).alias("record", "_text"))
+    dealt = records.repartition("file_name", "record")
+    return dealt.select("file_name", _fields(F.col("_head")).alias("header"), "record", _fields(F.col("_text")).alias("fields"))
 
 
 def _value(name: str) -> Column:

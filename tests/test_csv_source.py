@@ -83,3 +83,18 @@ def test_folder_of_files(spark, scratch):
             f.write(body)
     got = read_catalog_csv(read_csv_folder(spark, scratch)).collect()
     assert sorted(r.show_id for r in got) == [1, 2, 3, 4]
+
+
+def test_quotes_and_carriage_returns_inside_plain_fields(spark):
+    # Made-up records: a quote that opens no field, a lone carriage return, text after a quoted
+    # chunk, empty fields at both ends, and a quote that never closes.
+    body = (
+        'title,show_id,rating\r\nThe 7" single,1,PG\r\none\rtwo,2,R\n"a ""b"", c" d,3,\n,4,G\n\r\n'
+        'say "hi, there",5\n"open,6\nend'
+    )
+    got = read_catalog_csv(spark.createDataFrame([("q.csv", body), ("none.csv", ""), ("null.csv", None)], "file_name string, body string"))
+    want = {
+        ('The 7" single', 1, "PG"), ("one\rtwo", 2, "R"), ('a "b", c d', 3, None), (None, 4, "G"),
+        ('say "hi', None, "5"), ("open,6\nend", None, None),
+    }
+    assert {(r.title, r.show_id, r.rating) for r in got.collect()} == want
