@@ -2,8 +2,8 @@
 
 ``data_dir`` holds the tables as ``<name>.parquet``: ``catalog_raw`` (raw title records),
 ``saved_filters`` (saved dashboard selections) and ``catalog_files`` (delivered CSV files).
-Jobs that store a table (ingest, streams) write into a new folder under the session's
-``spark.checkpoint.dir`` and return the stored table.
+Jobs that store a table (ingest, streams) keep it and their progress in one folder per job and
+``data_dir`` under the session's ``spark.checkpoint.dir``; a later run adds what is new.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from marquee.operators import (
     summaries,
 )
 from marquee.plans import dashboard
-from marquee.plans.paths import run_folder
+from marquee.plans.paths import job_folder
 from marquee.sources import csv_files
 from marquee.sources.tables import read_cleaned_catalog, read_table
 from marquee.streaming import ingest, running_counts
@@ -349,44 +349,41 @@ def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_catalog_csv(read_table(spark, data_dir, "catalog_files"))
 
 
+def _stream_source(data_dir: str, name: str) -> str:
+    """A pattern for the stored table ``name``: streams take a single file only by a pattern."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the delivered files into a new stored catalog and return it."""
-    run = run_folder(spark, "catalog_csv_ingest")
-    query = ingest.ingest_catalog_files(
-        spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="catalog_files.parquet"
-    )
-    query.awaitTermination()
-    return read_cleaned_catalog(spark, f"{run}/table")
+    """Ingest files delivered since the last run into this source's stored catalog and return it."""
+    kept = job_folder(spark, "catalog_csv_ingest", data_dir)
+    source = _stream_source(data_dir, "catalog_files")
+    ingest.ingest_catalog_files(spark, source, f"{kept}/table", f"{kept}/checkpoint").awaitTermination()
+    return read_cleaned_catalog(spark, f"{kept}/table")
 
 
 def catalog_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw records into a new stored, cleaned catalog and return it."""
-    run = run_folder(spark, "catalog_stream_ingest")
-    query = ingest.ingest_catalog_stream(
-        spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="catalog_raw.parquet"
-    )
-    query.awaitTermination()
-    return read_cleaned_catalog(spark, f"{run}/table")
+    """Stream raw records new since the last run into this source's stored catalog and return it."""
+    kept = job_folder(spark, "catalog_stream_ingest", data_dir)
+    source = _stream_source(data_dir, "catalog_raw")
+    ingest.ingest_catalog_stream(spark, source, f"{kept}/table", f"{kept}/checkpoint").awaitTermination()
+    return read_cleaned_catalog(spark, f"{kept}/table")
 
 
 def titles_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the yearly running counts over the raw records and return the current counts."""
-    run = run_folder(spark, "titles_per_year_stream")
-    query = running_counts.titles_per_year_stream(
-        spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="catalog_raw.parquet"
-    )
-    query.awaitTermination()
-    return running_counts.latest_counts(spark, f"{run}/table", ["catalog_year"])
+    """Bring the yearly running counts up to date with the raw records and return them."""
+    kept = job_folder(spark, "titles_per_year_stream", data_dir)
+    source = _stream_source(data_dir, "catalog_raw")
+    running_counts.titles_per_year_stream(spark, source, f"{kept}/table", f"{kept}/checkpoint").awaitTermination()
+    return running_counts.latest_counts(spark, f"{kept}/table", ["catalog_year"])
 
 
 def genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the genre running counts over the raw records and return the current counts."""
-    run = run_folder(spark, "genre_counts_stream")
-    query = running_counts.genre_counts_stream(
-        spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="catalog_raw.parquet"
-    )
-    query.awaitTermination()
-    return running_counts.latest_counts(spark, f"{run}/table", ["genre"])
+    """Bring the genre running counts up to date with the raw records and return them."""
+    kept = job_folder(spark, "genre_counts_stream", data_dir)
+    source = _stream_source(data_dir, "catalog_raw")
+    running_counts.genre_counts_stream(spark, source, f"{kept}/table", f"{kept}/checkpoint").awaitTermination()
+    return running_counts.latest_counts(spark, f"{kept}/table", ["genre"])
 
 
 # Whole dashboards -----------------------------------------------------------------------

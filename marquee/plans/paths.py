@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,3 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` inside the shared folder (never reused)."""
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder inside the shared folder where every run of ``job`` over ``source`` keeps its state."""
+    return f"{shared_folder(spark)}/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

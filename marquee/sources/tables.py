@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,4 +20,5 @@ def read_cleaned_catalog(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     cols = [c for c in df.columns if c != "catalog_year"]
     at = cols.index("country_primary") if "country_primary" in cols else len(cols)
-    return df.select(*cols[:at], "catalog_year", *cols[at:])
+    year = F.col("catalog_year").cast("int").alias("catalog_year")  # untyped where no title has a year
+    return df.select(*cols[:at], year, *cols[at:])
