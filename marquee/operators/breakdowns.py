@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import explode_genres
 from marquee.operators.rankings import TOP_GENRES
-from marquee.operators.selection import is_known_country
+from marquee.operators.selection import HOME_COUNTRY, MOVIE, SHOW, is_known_country
+from marquee.operators.summaries import with_shares
+
+# Ratings for adults, and for families with children.
+ADULT_RATINGS = ("TV-MA", "R")
+FAMILY_RATINGS = ("TV-Y", "TV-Y7", "TV-G", "TV-PG")
 
 
 def _count(df: DataFrame, *keys) -> DataFrame:
@@ -48,3 +53,24 @@ def top_genres_by_country(sel: DataFrame, n: int = TOP_GENRES) -> DataFrame:
     w = Window.partitionBy("country").orderBy(F.desc("titles"), F.asc("genre"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= n)
+
+
+def catalog_mix_by_year(titles: DataFrame) -> DataFrame:
+    """Per catalog year its titles and the percentages of films, series, foreign, adult and family ones.
+
+    Percentages are of all titles of the year, also those of other or unknown type, country or
+    rating. Titles without a year are left out.
+    """
+    country = F.col("country_primary")
+    kinds = {
+        "movies": F.col("type") == MOVIE,
+        "shows": F.col("type") == SHOW,
+        "international": is_known_country(country) & (country != HOME_COUNTRY),
+        "adult": F.col("rating").isin(*ADULT_RATINGS),
+        "family": F.col("rating").isin(*FAMILY_RATINGS),
+    }
+    counts = titles.where(F.col("catalog_year").isNotNull()).groupBy("catalog_year").agg(
+        F.count(F.lit(1)).alias("titles"), *(F.count_if(test).alias(kind) for kind, test in kinds.items())
+    )
+    mixed = with_shares(counts, {f"pct_{kind}": (kind, "titles") for kind in kinds})
+    return mixed.select("catalog_year", "titles", *(f"pct_{kind}" for kind in kinds))

@@ -16,6 +16,7 @@ from marquee.operators import (
     breakdowns,
     cleaning,
     comparison,
+    deliveries,
     explorer,
     facets,
     rankings,
@@ -81,6 +82,16 @@ def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.current_catalog(read_table(spark, data_dir, "catalog_raw"))
 
 
+def catalog_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the titles added each year divide into kinds, each title counted once."""
+    return breakdowns.catalog_mix_by_year(current_catalog(spark, data_dir))
+
+
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, the records that needed cleaning."""
+    return deliveries.delivery_quality(read_table(spark, data_dir, "catalog_deliveries"))
+
+
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.explode_genres(_cat(spark, data_dir))
 
