@@ -211,6 +211,7 @@ def test_current_catalog_keeps_the_latest_delivery(spark):
     raw = spark.createDataFrame(rows, "show_id long, title string, rating string, at string").select(
         "show_id", "title", "rating", F.lit("US").alias("country"), F.lit("2019").alias("year_added"),
         F.lit(None).cast("string").alias("date_added"), F.to_timestamp("at").alias("ingested_at"),
+        F.lit("Movie").alias("type"), F.lit("Dramas").alias("listed_in"),
     )
     got = {r.show_id: (r.title, r.rating) for r in cleaning.current_catalog(raw).collect()}
     assert got == {1: ("a", "PG"), 2: ("x", "G")}
