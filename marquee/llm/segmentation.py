@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
 from math import inf
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -38,31 +39,43 @@ class PieceLattice:
         self.bytes = {int(self.texts[i][3:-1], 16): i for i in range(size) if model.is_byte(i)}
         plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.pieces = {self.texts[i]: (model.get_score(i), (i,)) for i in plain}
-        self.longest = max(map(len, self.pieces))
+        #: Every start of a piece; those that are no piece themselves have None.
+        self.starts = dict.fromkeys(t[:k] for t in self.pieces for k in range(1, len(t))) | self.pieces
         self.unknown = min((s for s, _ in self.pieces.values() if s > -1e8), default=0.0) - 10
         self.raw = [bytes([int(t[3:-1], 16)]) if model.is_byte(i) else t.replace(SPACE, " ").encode() for i, t in enumerate(self.texts)]
         self._best: dict[str, tuple[float, bytes, float]] = {}
 
+    def _forward(self, word: str) -> tuple[list[float], list[list[tuple[float, int, tuple[int, ...]]]]]:
+        """The best score up to every position (Viterbi), and the pieces that end there."""
+        size, starts = len(word), self.starts
+        best = [0.0] + [-inf] * size
+        ending: list[list[tuple[float, int, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        for start in range(size):
+            so_far = best[start]
+            if word[start] not in self.pieces:
+                spelled = tuple(self.bytes[b] for b in word[start].encode("utf-8", "replace"))
+                ending[start + 1].append((self.unknown, start, spelled))
+                best[start + 1] = max(best[start + 1], so_far + self.unknown)
+            for end in range(start + 1, size + 1):
+                piece = starts.get(word[start:end], ())
+                if piece:
+                    score = piece[0]
+                    ending[end].append((score, start, piece[1]))
+                    if so_far + score > best[end]:
+                        best[end] = so_far + score
+                elif piece is not None:
+                    break
+        return best, ending
+
     def paths(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word with their scores, best first.
 
-        A forward pass (Viterbi) finds the best score up to every position. The search then goes
-        backward from the end and always extends what can still score highest; since the
-        forward scores say exactly how well the rest can be done, paths complete in order.
+        A forward pass finds the best score up to every position. The search then goes backward
+        from the end and always extends what can still score highest; since the forward scores
+        say exactly how well the rest can be done, paths complete in order.
         """
-        size, pieces, longest = len(word), self.pieces, self.longest
-        best = [0.0] + [-inf] * size
-        ending: list[list[tuple[float, int, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
-        for end in range(1, size + 1):
-            options = ending[end]
-            for start in range(max(0, end - longest), end):
-                piece = pieces.get(word[start:end])
-                if piece:
-                    options.append((piece[0], start, piece[1]))
-            if word[end - 1] not in pieces:
-                spelled = tuple(self.bytes[b] for b in word[end - 1].encode("utf-8", "replace"))
-                options.append((self.unknown, end - 1, spelled))
-            best[end] = max([best[start] + score for score, start, _ in options])
+        size = len(word)
+        best, ending = self._forward(word)
         found: list[tuple[float, tuple[int, ...]]] = []
         queue: list = [(-best[size], 0, size, 0.0, None)]
         made = 0
@@ -82,9 +95,24 @@ class PieceLattice:
         return found
 
     def _learn(self, words: set[str]) -> None:
+        """Remember each word's best segmentation and how much less the second best scores.
+
+        The second best leaves the best path once, where that costs least, so the first two
+        results of the search can be read off the best path without a queue.
+        """
         for word in words:
-            first, *second = self.paths(word, 2)
-            self._best[word] = (first[0], np.array(first[1], "<i4").tobytes(), first[0] - second[0][0] if second else inf)
+            best, ending = self._forward(word)
+            at, margin, pieces = len(word), inf, []
+            while at:
+                ways = [best[start] + score for score, start, _ in ending[at]]
+                chosen = ways.index(best[at])
+                if len(ways) > 1:
+                    ways[chosen] = -inf
+                    margin = min(margin, best[at] - max(ways))
+                _, at, piece = ending[at][chosen]
+                pieces.append(piece)
+            ids = [i for piece in reversed(pieces) for i in piece]
+            self._best[word] = (best[-1], pack(f"<{len(ids)}i", *ids), margin)
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -107,7 +135,8 @@ class PieceLattice:
         cheapest = nsmallest(n - 1, ((k[2], i) for i, k in enumerate(known) if k[2] < inf))
         options: list[tuple[float, tuple]] = [(0.0, ())]
         for _, i in cheapest:
-            ways = self.paths(words[i], n)
+            score, best, _ = known[i]
+            ways = [(score, ()), *[w for w in self.paths(words[i], n) if pack(f"<{len(w[1])}i", *w[1]) != best][: n - 1]]
             merged = [(loss + ways[0][0] - score, (*changes, *([(i, way)] if k else []))) for loss, changes in options for k, (score, way) in enumerate(ways)]
             options = nsmallest(n, merged, key=lambda o: o[0])
         starts = {i: sum([len(k[1]) for k in known[:i]]) // 4 for _, i in cheapest}

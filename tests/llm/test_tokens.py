@@ -106,6 +106,16 @@ def test_best_paths_equal_enumeration(lattice):
         assert [s for s, _ in lattice.paths(word, 5)] == pytest.approx(want)
 
 
+def test_remembered_words_equal_the_two_best_paths(lattice):
+    for word in ("▁the", "▁unbelievable", "▁aaaaaaaa", "▁", "▁▁▁x", "▁中😀é", "▁" + "ab" * 3000):
+        lattice._learn({word})
+        score, ids, margin = lattice._best[word]
+        first, *second = lattice.paths(word, 2)
+        assert score == pytest.approx(first[0])
+        assert lattice.decode([lattice.bytes[32], *np.frombuffer(ids, "<i4").tolist()]) == word.replace(SPACE, " ")
+        assert margin == (pytest.approx(first[0] - second[0][0], abs=1e-6) if second else float("inf"))
+
+
 def test_next_best_texts_equal_search_over_the_whole_text(lattice):
     for text in ("the cat is here", "in the end of it", "a  b"):
         whole = lattice.paths(SPACE + text.replace(" ", SPACE), 4)
