@@ -1,8 +1,8 @@
-"""Quality of delivered files: how much of each the cleaning has to discard or change."""
+"""What deliveries bring: values that cleaning has to change, and corrections of earlier ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import strip
@@ -36,3 +36,25 @@ def delivery_quality(files: DataFrame) -> DataFrame:
         count("records").alias("records"),
         *(F.when(F.array_contains("header", column), count(name)).alias(name) for name, (column, _) in bad.items()),
     )
+
+
+def title_corrections(raw: DataFrame) -> DataFrame:
+    """What each later delivery of a title changed: one row per changed column, as delivered.
+
+    A title's records are compared in order of ``ingested_at``. Of several with the same time only
+    the one counts that is lowest column by column, nulls last, as in the current catalog.
+    NULL equals NULL and nothing else. Applying a title's corrections in order of time to its
+    first record gives its latest.
+    """
+    fields = [c for c in raw.columns if c not in ("show_id", "ingested_at")]
+    title = Window.partitionBy("show_id")
+    ranked = title.orderBy("ingested_at", *(F.col(c).asc_nulls_last() for c in fields))
+    time = F.struct("ingested_at")
+    records = raw.withColumn("_new_time", ~time.eqNullSafe(F.lag(time).over(ranked))).where("_new_time")
+    pairs = records.withColumn("_before", F.lag(F.struct(*fields)).over(title.orderBy("ingested_at"))).where("_before IS NOT NULL")
+    change = lambda c: F.when(
+        ~F.col(c).eqNullSafe(F.col("_before")[c]),
+        F.struct(F.lit(c).alias("field"), F.col("_before")[c].cast("string").alias("old_value"), F.col(c).cast("string").alias("new_value")),
+    )
+    changes = F.explode(F.array_compact(F.array(*map(change, fields)))).alias("change")
+    return pairs.select("show_id", F.col("ingested_at").alias("corrected_at"), changes).select("show_id", "corrected_at", "change.*")

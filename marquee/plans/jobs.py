@@ -92,6 +92,11 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_quality(read_table(spark, data_dir, "catalog_deliveries"))
 
 
+def title_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each later delivery of a title changed, column by column."""
+    return deliveries.title_corrections(read_table(spark, data_dir, "catalog_raw"))
+
+
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.explode_genres(_cat(spark, data_dir))
 

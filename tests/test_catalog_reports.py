@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from marquee.operators.breakdowns import catalog_mix_by_year
-from marquee.operators.deliveries import delivery_quality
+from marquee.operators.deliveries import delivery_quality, title_corrections
 
 
 def test_delivery_quality(spark):
@@ -31,3 +33,22 @@ def test_catalog_mix_by_year(spark):
         (2020, 3, 33.3, 33.3, 33.3, 33.3, 33.3), (2021, 1, 0.0, 0.0, 100.0, 0.0, 0.0),
     }
     assert catalog_mix_by_year(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_title_corrections(spark):
+    schema = "show_id long, title string, release_year int, rating string, ingested_at timestamp_ntz"
+    first, second, third = (datetime(2020, 1, day) for day in (1, 2, 3))
+    rows = [
+        (1, "A", 2001, None, first), (1, "A", 2001, None, first),  # an exact repeat
+        (1, "a", 2002, "", second), (1, "b", 2009, "R", second),  # of two at one time the lower counts
+        (1, "A", 2002, None, third),
+        (2, "B", None, "PG", first), (2, "B", None, "PG", third),  # delivered again unchanged
+        (3, "C", 2003, "PG", second),
+    ]
+    got = title_corrections(spark.createDataFrame(rows, schema))
+    assert got.columns == ["show_id", "corrected_at", "field", "old_value", "new_value"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (1, second, "title", "A", "a"), (1, second, "release_year", "2001", "2002"), (1, second, "rating", None, ""),
+        (1, third, "title", "a", "A"), (1, third, "rating", "", None),
+    ], key=str)
+    assert title_corrections(spark.createDataFrame([], schema)).count() == 0
