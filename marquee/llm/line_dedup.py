@@ -135,18 +135,18 @@ def _like_any_earlier(sets: DataFrame, settled: DataFrame, similarity: float) ->
     return _verified(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), sets, similarity)
 
 
-def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, lines)``: the numbers, from 0, of the lines to remove from each document.
 
     Two lines match if the sets of their words have a Jaccard similarity of ``similarity`` or
     more. A line goes if any earlier line matches it, in order of ``doc_id``, then line; the
-    first stays. Lines with fewer than ``least_words`` distinct words always stay. Documents
+    first stays. Short lines count like any others; lines without words always stay. Documents
     that keep all lines have no row. Equal lines are compared once, for all of them. The words
     of each distinct line are stored once, as 32-bit hashes, in the session's shared folder.
     """
     spark, stored = documents.sparkSession, run_folder(documents.sparkSession, "lines")
     _line_sets(documents).write.parquet(f"{stored}/sets")
-    sets = spark.read.parquet(f"{stored}/sets").where(F.col("n") >= least_words)
+    sets = spark.read.parquet(f"{stored}/sets").where(F.col("n") > 0)
     _like_the_first(sets, similarity).write.parquet(f"{stored}/settled")
     settled = spark.read.parquet(f"{stored}/settled")
     later = settled.union(_like_any_earlier(sets, settled, similarity)).withColumn("later", F.lit(True))
@@ -156,14 +156,14 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     return repeats.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
-def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``documents`` without the lines that ``repeated_lines`` names.
 
     Columns stay as they are; ``n_chars``, where there is one, follows the new text. Every
     document stays, even if no line is left. Null texts stay null. Rows that share an id lose
     the same lines; rows without an id keep theirs.
     """
-    gone = repeated_lines(documents.where(F.col("doc_id").isNotNull()), similarity, least_words).withColumnRenamed("doc_id", "_id")
+    gone = repeated_lines(documents.where(F.col("doc_id").isNotNull()), similarity).withColumnRenamed("doc_id", "_id")
     joined = documents.join(gone, documents["doc_id"] == gone["_id"], "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains("lines", i))

@@ -140,7 +140,7 @@ def test_repeated_lines_equal_brute_force(spark):
         kept = []
         for line in (text or "").split("\n"):
             tokens = set(line.split())
-            if len(tokens) < 5 or not any(len(tokens & s) >= 0.8 * len(tokens | s) for s in seen):
+            if not tokens or not any(len(tokens & s) >= 0.8 * len(tokens | s) for s in seen):
                 kept.append(line)
             seen.append(tokens)
         want[doc_id] = None if text is None else "\n".join(kept)
@@ -150,3 +150,10 @@ def test_repeated_lines_equal_brute_force(spark):
     assert got.columns == docs.columns
     assert {r.doc_id: r.text for r in got.collect()} == want
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_short_lines_are_removed_too(spark):
+    texts = ["All rights reserved.\n\nno no no no no no", "All rights reserved.\n\nown", "no no no no no no\n中文没有空格\na b c d e", "中文没有空格\nb c d e"]
+    docs = spark.createDataFrame([(i, t, len(t), "l", "c") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "\nown", 2: "中文没有空格\na b c d e", 3: ""}
