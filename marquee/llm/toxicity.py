@@ -39,16 +39,22 @@ _SIGN_OF_BYTE[97:123] = np.arange(26)
 _SIGN_OF_BYTE[65:91] = np.arange(26)
 _SIGN_OF_BYTE[128:] = _OTHER
 
-#: Words that may be disguised: a sign next to a letter, or a letter three times.
-_DISGUISED = regex.compile(r"\p{L}[0-9@$!|+(*._~\-]+\p{L}|^[0-9@$|+(]\p{L}|\p{L}[0-9@$|+]$|(\p{L})\1\1")
+#: Words that may be disguised have a letter, and a lookalike, a separator or a letter twice running.
+_LETTER = regex.compile(r"\p{L}")
+_DISGUISED = regex.compile(r"[0-9@$!|+(*.\-_~']|(\p{L})\1")
 
-#: Words spelled out with spaces, and a quicker test that most texts fail.
-_SPELLED = regex.compile(r"(?<!\S)\p{L}(?: \p{L}){3,}(?!\S)")
-_MAY_SPELL = regex.compile(r" \w \w ")
+#: Words spelled out with spaces, lookalikes included, and a quicker test that most texts fail.
+_SPELLED = regex.compile(r"(?<!\S)[\p{L}0-9@$!|+(*](?: [\p{L}0-9@$!|+(*]){3,}(?!\S)")
+_MAY_SPELL = regex.compile(r" \S \S ")
+
+#: Stretched runs of one sign; words need at most two of a letter, and four of a lookalike.
+_STRETCHED = regex.compile(r"(.)\1{2,}")
 
 #: Signs around a word that are not part of it.
 _AROUND = ".,;:?!\"'()[]#%&$*"
-_LONGEST_WORD = 40
+
+#: Longer words are restored in parts of this length, each of which overlaps the next by half.
+_PART = 40
 
 #: Toxic documents a shape must add to make up for one clean document that has it.
 CLEAN_COST = 20
@@ -109,6 +115,13 @@ def restore(word: str, model: list) -> str:
     return max(ended, default=(0.0, word))[1]
 
 
+def parts(word: str) -> list[str]:
+    """A word or, if it is long even without its stretched runs, overlapping parts that cover it."""
+    if len(word) > _PART:
+        word = _STRETCHED.sub(lambda m: m[0][: 2 if m[1].isalpha() else 4], word)
+    return [word[at : at + _PART] for at in range(0, max(1, len(word) - _PART // 2), _PART // 2)]
+
+
 def shapes(word: str) -> list[str]:
     """A word itself, its beginnings and its endings of three to seven letters."""
     n = min(7, len(word) - 1)
@@ -128,15 +141,19 @@ class ToxicityModel:
         """The distinct words of a text in lower case; letters set apart by spaces are one word."""
         out = set(text.lower().split())
         if _MAY_SPELL.search(text):
-            out.update(m[0].lower() for m in _SPELLED.finditer(text) if len(m[0]) <= 2 * _LONGEST_WORD)
+            out.update(m[0].lower() for m in _SPELLED.finditer(text) if _LETTER.search(m[0]))
         return out
 
     def readings(self, word: str) -> list[str]:
-        """A word without the signs around it and, if it may be disguised, its restored form."""
-        shown = word.strip(".,;:?!\"'")
+        """A word without the signs around it and, if it may be disguised, its restored forms.
+
+        An exclamation mark at the end can be a letter or not, so both are tried.
+        """
         out = [word.strip(_AROUND)]
-        if " " in shown or 3 < len(shown) <= _LONGEST_WORD and _DISGUISED.search(shown):
-            out.append(restore(shown, self.letters))
+        whole = word.replace(" ", "").lstrip(".,;:?\"'").rstrip(".,;:?\"'")
+        for shown in {whole, whole.strip("!")}:
+            if " " in word or _DISGUISED.search(shown) and _LETTER.search(shown):
+                out += [restore(part, self.letters) for part in parts(shown)]
         return out
 
     def _shape(self, word: str) -> str | None:

@@ -103,6 +103,21 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     for q in (i for i in exact if i % 50 == 0):
         best = sorted((-sum(a * b for a, b in zip(exact[q], v, strict=True)), i) for i, v in exact.items() if i != q)
         want |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(best[:5])}
+def test_disguised_words_count_as_evidence(spark):
+    rows, labels = corpus()
+    # Made-up disguises of the insults that the labelled documents hold.
+    shown = [
+        "ni7w17", "81ockhead", "n1tw!7", "nittwit", "n" * 30 + "i" * 30 + "twit", "n" + "." * 50 + "itwit", "n i 7 w 1 t",
+        "b l 0 c k h e a d", "n" + " i" * 45 + " t w i t",
+    ]
+    hidden = [(10_000 + i, f"kalo miren {word} vetu sta", "s", "x") for i, word in enumerate(shown)]
+    clean = [(20_000, "kalo miren 2 0 1 9 vetu sta k8 " + "lo" * 60, "s", "x")]
+    docs = spark.createDataFrame(rows + hidden + clean, SCHEMA)
+    got = {r.doc_id: r.predicted for r in toxicity_scores(docs, spark.createDataFrame(labels, LABELS)).collect()}
+    assert [word for i, word in enumerate(shown) if not got[10_000 + i]] == []
+    assert got[20_000] == 0
+
+
     assert got == want
     few = table.where("vec_id in (0, 1, 2)")
     assert top_k(few, few.where("vec_id = 0")).count() == 2
