@@ -48,8 +48,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the lines of each document that repeat an earlier line, exactly or nearly."""
-    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+    """Link documents by equal and similar lines, and name the lines that repeat an earlier one."""
+    return line_dedup.line_links(read_table(spark, data_dir, "documents"))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removing lines that repeat, or nearly repeat, an earlier line of the corpus."""
+"""Linking lines of a corpus that are equal or nearly so, and removing those that repeat an earlier one."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.components import connected_components
 from marquee.plans.paths import run_folder
 
 #: Slots in which words are counted by hash, to tell rare from frequent ones.
@@ -56,10 +57,10 @@ def _parities(tokens: Column) -> list[Column]:
 
 
 def _line_sets(documents: DataFrame) -> DataFrame:
-    """Each distinct line once: ``key``, its first place, its words as tokens, and their parities."""
+    """Each distinct line once: ``key``, its first place, copies, words as tokens, and their parities."""
     rarity = word_rarity(documents)
-    firsts = _lines(documents).groupBy("key").agg(F.min(F.struct("doc_id", "line", "text")).alias("first"))
-    sets = firsts.select("key", "first.doc_id", "first.line", _tokens(F.col("first.text"), rarity).alias("tokens"))
+    firsts = _lines(documents).groupBy("key").agg(F.min(F.struct("doc_id", "line", "text")).alias("first"), F.count("*").alias("copies"))
+    sets = firsts.select("key", "first.doc_id", "first.line", "copies", _tokens(F.col("first.text"), rarity).alias("tokens"))
     return sets.select("*", F.size("tokens").alias("n"), *_parities(F.col("tokens")))
 
 
@@ -122,9 +123,7 @@ def _like_any_earlier(sets: DataFrame, settled: DataFrame, similarity: float) ->
     leave enough to share. Settled sets are compared with, but ask no more themselves; they
     carry their size as a negative number, so that both sides of the join are the same rows.
     """
-    size = F.size("tokens")
-    prefix = F.slice("tokens", F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1)
-    rare = sets.select("doc_id", "line", "key", "n", "odd0", "odd1", prefix.alias("rare"))
+    rare = sets.select("doc_id", "line", "key", "n", "odd0", "odd1", _prefix(similarity).alias("rare"))
     rare = rare.join(settled.withColumn("settled", F.lit(True)), "key", "left")
     n = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n")).alias("n")
     each = rare.select("doc_id", "line", "key", n, "odd0", "odd1", F.posexplode("rare").alias("i", "token"))
@@ -135,6 +134,74 @@ def _like_any_earlier(sets: DataFrame, settled: DataFrame, similarity: float) ->
     return _verified(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), sets, similarity)
 
 
+def _prefix(similarity: float) -> Column:
+    """The rarest tokens of a set, one of which any similar set shares."""
+    size = F.size("tokens")
+    return F.slice("tokens", F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1)
+
+
+def _linked(sets: DataFrame, similarity: float) -> DataFrame:
+    """``(key, group, other, n, later)``: the lines that match each set, summed by their ``group``.
+
+    Sets that share a rare token are first compared by size and parities. Only those with a
+    possible partner then meet again with all their tokens, and each pair counts where its
+    first shared token is. Pairs are added up where they are found and never stored.
+    """
+    known = ["doc_id", "line", "key", "n", "odd0", "odd1"]
+    each = sets.select(*known, F.posexplode(_prefix(similarity)).alias("i", "token"))
+    pairs = _side(each, "a", "token").join(_side(each, "b", "token"), "token").where(_may_match(similarity))
+    hopeful = pairs.select("token", F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
+    full = hopeful.join(sets.select(*known, "copies", "group", "tokens"), "key")
+    pairs = _side(full, "a", "token").join(_side(full, "b", "token"), "token").where(_may_match(similarity))
+    enough = lambda s: F.size(s) * (1 + similarity) + 1e-9 >= similarity * (F.col("n_a") + F.col("n_b"))
+    here = F.exists(F.array(F.array_intersect("tokens_a", "tokens_b")), lambda s: enough(s) & (F.get(s, F.lit(0)) == F.col("token")))
+    end = lambda x, y, later: F.struct(
+        F.col(f"key_{x}").alias("key"), F.col(f"group_{x}").alias("group"), F.col(f"group_{y}").alias("other"),
+        F.col(f"copies_{y}").alias("n"), F.lit(later).alias("later"),
+    )
+    ends = pairs.where(here).select(F.explode(F.array(end("a", "b", True), end("b", "a", False))).alias("end")).select("end.*")
+    return ends.groupBy("key", "group", "other").agg(F.sum("n").alias("n"), F.max("later").alias("later"))
+
+
+def line_links(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``(doc_id, class_id, n_links, lines)`` for every row of ``documents``.
+
+    Two lines match as in ``repeated_lines``, and each match is a link. ``n_links`` counts the
+    links of all lines of a document, copies included. ``class_id`` is the smallest ``doc_id``
+    that links lead to, so one line that all documents have puts them in one class. ``lines``
+    are the numbers of the lines that repeat an earlier one. Rows without an id are not compared.
+
+    Documents are first grouped by their equal lines. Links of similar lines are then added up
+    by group, so that classes need no list of all pairs.
+    """
+    spark, stored = documents.sparkSession, run_folder(documents.sparkSession, "lines")
+    named = documents.where(F.col("doc_id").isNotNull())
+    _line_sets(named).write.parquet(f"{stored}/sets")
+    sets = spark.read.parquet(f"{stored}/sets").where(F.col("n") > 0)
+    _lines(named).where(F.col("text").rlike(r"\S")).select("doc_id", "line", "key").write.parquet(f"{stored}/places")
+    places = spark.read.parquet(f"{stored}/places")
+    firsts = sets.where("copies > 1").select("key", F.col("doc_id").alias("first"))
+    groups = connected_components(places.join(firsts, "key").select("doc_id", "first").distinct())
+    groups = groups.select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
+    group = F.coalesce("group", "doc_id").alias("group")
+    _linked(sets.join(groups, "doc_id", "left").select(*sets.columns, group), similarity).write.parquet(f"{stored}/links")
+    links = spark.read.parquet(f"{stored}/links")
+    classes = connected_components(links.where(F.col("group") != F.col("other")).select("group", "other").distinct())
+    near = links.groupBy("key").agg(F.sum("n").alias("near"), F.max("later").alias("later"))
+    judged = sets.select("key", "copies", F.struct("doc_id", "line").alias("first")).join(near, "key", "left")
+    gone = F.coalesce("later", F.lit(False)) | (F.struct("doc_id", "line") != F.col("first"))
+    counted = places.join(judged, "key").groupBy("doc_id").agg(
+        F.sum(F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"),
+        F.sort_array(F.collect_set(F.when(gone, F.col("line")))).alias("lines"),
+    )
+    found = documents.select("doc_id").join(counted, "doc_id", "left").join(groups, "doc_id", "left").withColumn("group", group)
+    found = found.join(classes.select(F.col("node").alias("group"), F.col("root").alias("class_id")), "group", "left")
+    return found.select(
+        "doc_id", F.coalesce("class_id", "group").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("lines", F.array().cast("array<int>")).alias("lines"),
+    )
+
+
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, lines)``: the numbers, from 0, of the lines to remove from each document.
 

@@ -9,7 +9,7 @@ import xxhash
 
 from marquee.llm.components import connected_components
 from marquee.llm.fingerprints import edit_sensitivity, within_distance
-from marquee.llm.line_dedup import remove_repeated_lines
+from marquee.llm.line_dedup import line_links, remove_repeated_lines, repeated_lines
 from marquee.llm.simhash_dedup import fingerprint, keep_representatives, near_duplicates, near_links
 
 SCHEMA = "doc_id long, text string, n_chars long, line string, component_id string"
@@ -152,6 +152,32 @@ def test_repeated_lines_equal_brute_force(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_line_links_equal_brute_force(spark):
+    draw = random.Random(6)
+    words = [f"w{i}" for i in range(80)]
+    bases = [[draw.choice(words) for _ in range(draw.randint(1, 30))] for _ in range(50)]
+    rows = []
+    for i in range(50):
+        own = [draw.choice(bases).copy() for _ in range(draw.randint(0, 3))]
+        for line in own:
+            if draw.random() < 0.6:
+                line[draw.randrange(len(line))] = draw.choice(words)
+        rows.append((i, "\n".join(map(" ".join, own)), 1, "l", "c"))
+    rows += [(50, None, None, None, None), (51, "\n only here", 0, "l", "c")]
+    lines = [(r[0], set(line.split())) for r in rows for line in (r[1] or "").split("\n") if line.strip()]
+    links = [(a, b) for i, (a, s) in enumerate(lines) for j, (b, t) in enumerate(lines) if i != j and len(s & t) >= 0.8 * len(s | t)]
+    classes = groups([r[0] for r in rows], lambda a, b: (a, b) in links)
+    docs = spark.createDataFrame([*rows, (None, rows[0][1], 1, "l", "c")], SCHEMA)
+    got = {r.doc_id: r for r in line_links(docs).collect()}
+    assert {i: (r.class_id, r.n_links) for i, r in got.items()} == {
+        None: (None, 0), **{r[0]: (classes[r[0]], sum(a == r[0] for a, _ in links)) for r in rows}
+    }
+    assert len(set(classes.values())) > 3
+    gone = {r.doc_id: sorted(r.lines) for r in repeated_lines(docs.where("doc_id is not null")).collect()}
+    assert {i: r.lines for i, r in got.items() if r.lines} == gone
+    assert line_links(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_short_lines_are_removed_too(spark):
     texts = ["All rights reserved.\n\nno no no no no no", "All rights reserved.\n\nown", "no no no no no no\n中文没有空格\na b c d e", "中文没有空格\nb c d e"]
     docs = spark.createDataFrame([(i, t, len(t), "l", "c") for i, t in enumerate(texts)], SCHEMA)
