@@ -1,4 +1,5 @@
-"""Credentials in text, told apart from shared examples by how many owners have them."""
+"""Credentials in text, told apart from shared examples by how many owners have them, and from
+plain words by what they are made of."""
 
 from __future__ import annotations
 
@@ -48,11 +49,26 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     return found.withColumn("candidates", spans).drop(*(f"_matches{i}" for i in range(len(KINDS))))
 
 
+def looks_live(value: Column) -> Column:
+    """Whether a value is made up like a credential, not like a word, a name or a filler.
+
+    It mixes letters with digits, or is long and mixes capitals, small letters and as many
+    different signs as chance gives. Its signs vary: 1.5 bits of entropy each at least, and 4
+    where there are no digits.
+    """
+    size = F.length(value)
+    share = lambda sign: (size - F.length(F.replace(value, sign, F.lit("")))) / size
+    signs = F.array_distinct(F.filter(F.split(value, ""), lambda sign: sign != ""))
+    entropy = F.aggregate(signs, F.lit(0.0), lambda bits, sign: bits - share(sign) * F.log2(share(sign)))
+    digits = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (entropy >= 1.5)
+    return digits | (value.rlike("[A-Z]") & value.rlike("[a-z]") & (size >= 20) & (entropy >= 4))
+
+
 def ownership(candidates: DataFrame, shared_by: int = 3) -> DataFrame:
     """``(hash, repositories, owners, shared)`` of each credential in ``candidates``.
 
     ``candidates`` has ``repository``, ``owner`` and the array ``candidates``. A value that at
-    least ``shared_by`` owners have is a copied example; others look live. Rows are first
+    least ``shared_by`` owners have is a copied example. Rows are first
     reduced to one for each value and owner, so no widely copied value meets in one task.
     """
     each = candidates.select("repository", "owner", F.explode("candidates").alias("c"))
@@ -65,21 +81,23 @@ def ownership(candidates: DataFrame, shared_by: int = 3) -> DataFrame:
 def scan_secrets(documents: DataFrame, owner: str = "source", repository: str = "doc_id", shared_by: int = 3) -> DataFrame:
     """Every row's credentials: ``doc_id``, ``candidates``, and how many are ``live`` or ``shared``.
 
-    ``live`` holds the distinct values that fewer than ``shared_by`` owners have, longest first.
+    ``live`` holds the distinct values that look live and that fewer than ``shared_by`` owners
+    have; ``text_hash`` tells rows that share an id apart.
     A missing owner or repository counts as one of its own. The short list of candidates is
     checkpointed, so texts are searched once and never shuffled. Repeated rows each give a row.
     """
-    columns = [F.col("doc_id"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.col("candidates")]
+    columns = [F.col("doc_id"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.col("candidates"), F.xxhash64("text").alias("text_hash")]
     found = find_candidates(documents).select(*columns).checkpoint()
     found = found.withColumn("row", F.monotonically_increasing_id())
     known = ownership(found, shared_by).select("hash", "shared")
     each = found.select("row", F.explode("candidates.value").alias("value")).withColumn("hash", F.xxhash64("value"))
-    judged = each.join(known, "hash").groupBy("row").agg(
-        F.collect_set(F.when(~F.col("shared"), F.struct((-F.length("value")).alias("order"), "value"))).alias("live"),
-        F.count_if("shared").alias("n_shared"), F.count_if(~F.col("shared")).alias("n_live"),
+    live = ~F.col("shared") & F.col("looks_live")
+    judged = each.withColumn("looks_live", looks_live(F.col("value"))).join(known, "hash").groupBy("row").agg(
+        F.collect_set(F.when(live, F.col("value"))).alias("live"),
+        F.count_if("shared").alias("n_shared"), F.count_if(live).alias("n_live"),
     )
     return found.join(judged, "row", "left").select(
-        "doc_id", "candidates", F.coalesce(F.sort_array("live")["value"], F.array().cast("array<string>")).alias("live"),
+        "doc_id", "text_hash", "candidates", F.coalesce("live", F.array().cast("array<string>")).alias("live"),
         *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_live", "n_shared")),
     )
 
@@ -93,17 +111,37 @@ def secret_report(documents: DataFrame, owner: str = "source", repository: str =
     return found.select("doc_id", *count, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"), "n_live", "n_shared")
 
 
+def _without(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in place of each of the ``spans``, which are in order of their start.
+
+    Spans that overlap are replaced as one.
+    """
+    part = lambda start, end: F.substring(text, start.cast("int") + 1, (end - start).cast("int"))
+    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    return F.aggregate(
+        spans, begin,
+        lambda a, s: F.struct(
+            F.greatest(a["at"], s["end"]).alias("at"),
+            F.when((s["start"] < a["at"]), a["out"]).otherwise(F.concat(a["out"], part(a["at"], s["start"]), F.lit(mark))).alias("out"),
+        ),
+        lambda a: F.concat(a["out"], part(a["at"], F.length(text).cast("bigint"))),
+    )
+
+
 def redact_secrets(documents: DataFrame, owner: str = "source", shared_by: int = 3, mark: str = "[SECRET]") -> DataFrame:
     """``documents`` with live-looking credentials replaced by ``mark``; shared examples stay.
 
-    Columns stay as they are, ``n_chars`` follows the new text. Rows that share an id are
-    cleaned of whatever was found in any of them.
+    Only the places where a credential was found change, not other places that hold the same
+    signs. Columns stay as they are, ``n_chars`` follows the new text.
     """
     found = scan_secrets(documents, owner, shared_by=shared_by).where("n_live > 0")
-    values = found.select(F.col("doc_id").alias("_id"), F.explode("live").alias("value"))
-    values = values.groupBy("_id").agg(F.sort_array(F.collect_set(F.struct((-F.length("value")).alias("order"), "value")))["value"].alias("_live"))
-    joined = documents.join(values, documents["doc_id"].eqNullSafe(values["_id"]), "left")
-    text = F.aggregate(F.coalesce("_live", F.array().cast("array<string>")), F.col("text"), lambda t, v: F.replace(t, v, F.lit(mark)))
+    own = F.filter("candidates", lambda s: F.array_contains("live", s["value"]))
+    own = F.transform(own, lambda s: F.struct((s["end"] - F.length(s["value"])).alias("start"), s["end"].alias("end")))
+    spans = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.sort_array(own).alias("_spans"))
+    spans = spans.groupBy("_id", "_hash").agg(F.max("_spans").alias("_spans"))
+    same = documents["doc_id"].eqNullSafe(spans["_id"]) & (F.xxhash64(documents["text"]) == spans["_hash"])
+    joined = documents.join(spans, same, "left")
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_spans"), mark))
     return joined.select(*_with_text(documents, text))
 
 

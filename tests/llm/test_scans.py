@@ -32,7 +32,7 @@ def credentials():
         'password: "token"="abcdefgh1"', "api_key=ab apikey==abcdefghi", "x" * 50000 + " passwd=longenough", "AKIA" * 3,
     ]
     rows = [(i, t, f"s{i}", "z") for i, t in enumerate(texts)]
-    return [*rows, rows[2], (None, f"token={'q' * 12}", None, None), (20, shared, "s9", "z")], key, shared
+    return [*rows, rows[2], (None, "token=q7w2e9r4t1y6", None, None), (20, shared, "s9", "z")], key, shared
 
 
 def test_secret_spans_and_ownership(spark):
@@ -49,6 +49,19 @@ def test_secret_spans_and_ownership(spark):
     assert secret_report(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_only_live_looking_values_are_redacted_where_found(spark):
+    # Made-up credentials, in a form that only looks real.
+    texts = {
+        1: "The secret: something happened, and somethings happen.", 2: "é token=ab12cd34 but xab12cd34x stays",
+        3: "secret:" + "0a1b2c3d4e5f6789" * 2 + "-x, password=AbcdEfghIjklMnopQrstUv", 4: f"token={'q' * 12} token=aaaaaaa1",
+    }
+    docs = spark.createDataFrame([(i, t, f"s{i}", "z") for i, t in texts.items()], SCHEMA)
+    assert {r.doc_id: r.n_live for r in secret_report(docs).collect()} == {1: 0, 2: 1, 3: 3, 4: 0}
+    assert {r.doc_id: r.text for r in redact_secrets(docs).collect()} == {
+        1: texts[1], 2: "é token=[SECRET] but xab12cd34x stays", 3: "secret:[SECRET], password=[SECRET]", 4: texts[4],
+    }
+
+
 def corpus(n: int = 900):
     """Made-up documents: plain prose, some with an insult, some that repeat one word."""
     draw = random.Random(4)
@@ -90,19 +103,6 @@ def test_disguised_words_are_restored(spark):
         assert restore(shown, letters) == "nitwit"
 
 
-def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr("marquee.llm.vector_search.CANDIDATES_PER_BLOCK", 40)
-    draw = random.Random(8)
-    rows = [(i, [draw.gauss(0, 0.3) for _ in range(40)]) for i in range(150)]
-    rows += [(i, rows[7][1]) for i in range(200, 230)]
-    odd = [(300, None), (350, [None] * 40), (400, [float("nan")] * 40), (401, [float("inf")] * 40), (None, rows[0][1])]
-    table = spark.createDataFrame([(*r, "x") for r in rows + odd], "vec_id long, embedding array<float>, score string")
-    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k(table, table.where("vec_id % 50 = 0")).collect()}
-    exact = {r.vec_id: [int(256 * x // 1) for x in r.embedding] for r in table.collect() if r.vec_id is not None and r.vec_id < 300}
-    want = {}
-    for q in (i for i in exact if i % 50 == 0):
-        best = sorted((-sum(a * b for a, b in zip(exact[q], v, strict=True)), i) for i, v in exact.items() if i != q)
-        want |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(best[:5])}
 def test_disguised_words_count_as_evidence(spark):
     rows, labels = corpus()
     # Made-up disguises of the insults that the labelled documents hold.
@@ -118,6 +118,19 @@ def test_disguised_words_count_as_evidence(spark):
     assert got[20_000] == 0
 
 
+def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("marquee.llm.vector_search.CANDIDATES_PER_BLOCK", 40)
+    draw = random.Random(8)
+    rows = [(i, [draw.gauss(0, 0.3) for _ in range(40)]) for i in range(150)]
+    rows += [(i, rows[7][1]) for i in range(200, 230)]
+    odd = [(300, None), (350, [None] * 40), (400, [float("nan")] * 40), (401, [float("inf")] * 40), (None, rows[0][1])]
+    table = spark.createDataFrame([(*r, "x") for r in rows + odd], "vec_id long, embedding array<float>, score string")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k(table, table.where("vec_id % 50 = 0")).collect()}
+    exact = {r.vec_id: [int(256 * x // 1) for x in r.embedding] for r in table.collect() if r.vec_id is not None and r.vec_id < 300}
+    want = {}
+    for q in (i for i in exact if i % 50 == 0):
+        best = sorted((-sum(a * b for a, b in zip(exact[q], v, strict=True)), i) for i, v in exact.items() if i != q)
+        want |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(best[:5])}
     assert got == want
     few = table.where("vec_id in (0, 1, 2)")
     assert top_k(few, few.where("vec_id = 0")).count() == 2
