@@ -25,8 +25,9 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class Capacity:
     """What one sequence can hold: tokens, documents, and attention cost (sum of squared lengths).
 
-    ``weights`` say how much each free capacity counts when a piece chooses its sequence; the
-    defaults fill tokens first and let the other two break ties. With ``rule="norm"`` a piece
+    ``weights`` say how much each free capacity counts when a piece chooses its sequence. The
+    default side weights are too small to outweigh one token, so they only break ties. With the
+    default limits only tokens ever run out: 2048 of them hold no more documents or attention. With ``rule="norm"`` a piece
     goes where the least weighted capacity is left over, with ``"dot"`` where its demand and
     the free capacity agree most.
     """
@@ -34,7 +35,7 @@ class Capacity:
     tokens: int = 2048
     documents: int = 2048
     attention: int = 2048 * 2048
-    weights: tuple[float, float, float] = (1.0, 1e-4, 1e-4)
+    weights: tuple[float, float, float] = (1.0, 1e-8, 1e-8)
     rule: str = "norm"
 
 

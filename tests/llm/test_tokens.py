@@ -91,6 +91,11 @@ def test_best_fit_keeps_every_capacity(rule):
         assert own.sum() <= 100 and len(own) <= 3 and (own**2).sum() <= 6000
 
 
+def test_exact_fit_beats_near_fit():
+    bins, _ = best_fit(np.array([1500, 753, 752, 543]), Capacity())
+    assert bins.tolist() == [0, 1, 1, 1]
+
+
 def all_segmentations(lattice: PieceLattice, word: str):
     for k in range(len(word)):
         for cuts in combinations(range(1, len(word)), k):
