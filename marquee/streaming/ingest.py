@@ -103,11 +103,14 @@ def ingest_catalog_files(
     (``source_format="csv"``). Before starting, the headers of the files present are checked;
     a required column that no file names raises ``ValueError`` naming it. No record is dropped
     or merged; restarting with the same checkpoint ingests each delivery exactly once. Deliveries
-    are known by ``file_name``, so a table of bodies may be written anew with more of them.
+    in tables of bodies are known by ``file_name``, so such a table may be written anew with more
+    of them. Raw CSV files are known by their whole path, so folders may repeat a name.
     """
     missing = missing_required_columns(delivered_files(spark, source, source_format, file_glob))
     if missing:
         raise ValueError(f"delivered files are missing required column {missing[0]!r}")
     files = delivered_files(spark, source, source_format, file_glob, True, max_files_per_trigger)
-    cleaned = prepare_catalog(read_catalog_csv(files.dropDuplicates(["file_name"])))
+    if source_format != "csv":
+        files = files.dropDuplicates(["file_name"])
+    cleaned = prepare_catalog(read_catalog_csv(files))
     return _append(cleaned, table, checkpoint, available_now)

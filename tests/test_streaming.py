@@ -104,6 +104,16 @@ def test_csv_file_ingest_once_per_file(spark, scratch):
     assert "country_primary" in got.columns and "ingested_at" not in got.columns
 
 
+def test_csv_files_of_one_name_are_all_ingested(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
+    for day in (1, 2):
+        os.makedirs(os.path.join(landing, f"day={day}"))
+        with open(os.path.join(landing, f"day={day}", "catalog.csv"), "w", encoding="utf-8") as f:
+            f.write(f"show_id,type,country,rating,listed_in,year_added\n{day},Movie,Chile,G,Dramas,2020\n")
+    ingest.ingest_catalog_files(spark, landing, table, ckpt, source_format="csv").awaitTermination()
+    assert sorted(r.show_id for r in read_cleaned_catalog(spark, table).collect()) == [1, 2]
+
+
 def test_file_ingest_names_a_missing_column(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
