@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import fingerprints, line_dedup, packing, quality, secrets, segmentation, simhash_dedup, token_counts, toxicity, vector_search
+from marquee.llm import (
+    filter_audit, fingerprints, line_dedup, packing, quality, secrets, segmentation, simhash_dedup, source_divergence,
+    token_counts, toxicity, vector_dedup, vector_search,
+)
 from marquee.sources.tables import read_table
 
 WORD_TOKENIZER, PIECE_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -70,3 +73,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of every document."""
     return token_counts.token_counts(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every order of five document filters what each of them removes."""
+    return filter_audit.filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def source_divergence_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the words of all sources of each language."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group vectors whose cosine is 0.9 or more."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
