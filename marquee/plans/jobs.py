@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import (
     breakdowns,
@@ -29,10 +30,13 @@ from marquee.plans import dashboard
 from marquee.plans.paths import job_folder
 from marquee.sources import csv_files
 from marquee.sources.tables import read_cleaned_catalog, read_table
-from marquee.streaming import ingest, running_counts
+from marquee.streaming import ingest, merging, running_counts
 
 log = logging.getLogger(__name__)
 
+#: Different reasons for setting deliveries aside that a run logs, those of most files first.
+REASONS_LOGGED = 20
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_raw")
@@ -386,6 +390,26 @@ def catalog_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cleaned_catalog(spark, f"{kept}/table")
 
 
+def _merged_deliveries(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Merge files delivered since the last run of ``job``, log what was set aside, and return the job's folder."""
+    kept = job_folder(spark, job, data_dir)
+    merging.merge_deliveries(spark, _stream_source(data_dir, "catalog_deliveries"), kept).awaitTermination()
+    reasons = merging.rejected_deliveries(spark, kept).groupBy("reason").agg(F.count_distinct("file_name").alias("files"), F.count("record").alias("records"))
+    for row in reasons.orderBy(F.desc("files"), "reason").limit(REASONS_LOGGED).collect():
+        log.warning("set aside in %d files (%d single records): %s", row.files, row.records, row.reason)
+    return kept
+
+
+def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring this source's current catalog up to date with the files delivered since the last run and return it."""
+    return merging.merged_titles(spark, _merged_deliveries(spark, data_dir, "merge_deliveries"))
+
+
+def live_catalog_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the title totals per year, type, country and rating up to date and return them."""
+    return merging.catalog_totals(spark, _merged_deliveries(spark, data_dir, "live_catalog_totals"))
+
+
 def titles_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the yearly running counts up to date with the raw records and return them."""
     kept = job_folder(spark, "titles_per_year_stream", data_dir)

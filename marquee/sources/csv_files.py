@@ -65,18 +65,18 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(record, F.lit(_FIELD), 1), _unquote)
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per data record: ``file_name``, the file's ``header`` names and the ``fields``.
+def _records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per data record: ``file_name``, ``keep``, the file's ``header`` names and the ``fields``.
 
     Records are dealt out over all tasks before their fields are read, so a large file does not
     stay with one task.
     """
     body = F.regexp_replace(F.col("body"), _BOM, "")
-    per_file = files.select("file_name", F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("_rows"))
+    per_file = files.select("file_name", *keep, F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("_rows"))
     data = F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(0)))
-    records = per_file.select("file_name", F.get("_rows", F.lit(0)).alias("_head"), F.posexplode(data).alias("record", "_text"))
+    records = per_file.select("file_name", *keep, F.get("_rows", F.lit(0)).alias("_head"), F.posexplode(data).alias("record", "_text"))
     dealt = records.repartition("file_name", "record")
-    return dealt.select("file_name", _fields(F.col("_head")).alias("header"), "record", _fields(F.col("_text")).alias("fields"))
+    return dealt.select("file_name", *keep, _fields(F.col("_head")).alias("header"), "record", _fields(F.col("_text")).alias("fields"))
 
 
 def _value(name: str) -> Column:
@@ -85,21 +85,23 @@ def _value(name: str) -> Column:
 
 
 def read_catalog_csv(
-    files: DataFrame, columns: Sequence[tuple[str, str]] = CATALOG_COLUMNS, keep_source: bool = False
+    files: DataFrame, columns: Sequence[tuple[str, str]] = CATALOG_COLUMNS, keep_source: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Raw catalog rows from ``(file_name, body)`` rows, one per data record of every file.
 
     Values bind to columns by the file's header; a column the file lacks is NULL. Values are
     not trimmed. The empty field and ``MISSING_TOKENS`` become NULL. Whole-number columns hold
-    the number written, else NULL. ``keep_source`` adds ``file_name`` and ``record`` (0-based).
+    the number written, else NULL. ``keep_source`` adds ``file_name`` and ``record`` (0-based); ``keep`` names further columns of
+    ``files`` to add.
     """
-    rec = _records(files)
+    rec = _records(files, keep)
     out = []
     for name, dtype in columns:
         v = _value(name)
         out.append((v if dtype == "string" else v.try_cast(dtype)).alias(name))
     source = [F.col("file_name"), F.col("record")] if keep_source else []
-    return rec.select(*out, *source)
+    return rec.select(*out, *source, *keep)
 
 
 def file_headers(files: DataFrame) -> DataFrame:
@@ -109,6 +111,12 @@ def file_headers(files: DataFrame) -> DataFrame:
     return files.select("file_name", _fields(first).alias("header"))
 
 
+def missing_columns(body: Column, required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
+    """The names among ``required`` that the header of a file's ``body`` lacks."""
+    header = _fields(F.regexp_extract(F.regexp_replace(body, _BOM, ""), _RECORD, 0))
+    return F.array_except(F.array(*map(F.lit, required)), header)
+
+
 def missing_required_columns(
     files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
 ) -> list[str]:

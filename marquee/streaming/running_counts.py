@@ -2,9 +2,9 @@
 
 The counts are a streaming aggregation: Spark keeps them in its state store, versioned with
 the checkpoint, so a restart resumes from the last committed batch and no record is lost or
-counted twice. Each batch appends the rows it changed, tagged with the batch id, to a Parquet
-table. A batch re-run after a failure appends the same values again, so the current count of a
-key is its value at the latest batch id, whichever copy is read.
+counted twice. Each batch merges the counts it changed into a stored table by their keys, so the
+table stays as small as the number of keys, however long the stream runs. A batch re-run after a
+failure merges the same values again.
 """
 
 from __future__ import annotations
@@ -16,20 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.cleaning import explode_genres, prepare_catalog
+from marquee.sources.versioned import VersionedTables
 from marquee.streaming.ingest import parquet_stream
 
 
 def write_running_counts(
     counts: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Run a streaming ``(keys..., titles)`` aggregate, appending each batch's changed rows."""
+    """Run a streaming ``(keys..., titles)`` aggregate, merging each batch's changed rows into ``table``."""
+    keys = [c for c in counts.columns if c != "titles"]
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        tables = VersionedTables(batch.sparkSession, table)
+        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        tables.publish({"counts": tables.merged("counts", changed, keys, ["batch_id"])})
 
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(append_batch)
+        .foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -38,11 +42,7 @@ def write_running_counts(
 
 def latest_counts(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """Current counts: for each key, ``titles`` at its latest batch."""
-    return (
-        spark.read.parquet(table)
-        .groupBy(*keys)
-        .agg(F.max_by("titles", "batch_id").cast("long").alias("titles"))
-    )
+    return VersionedTables(spark, table).read("counts", keys, ["batch_id"]).select(*keys, "titles")
 
 
 def titles_per_year_stream(
