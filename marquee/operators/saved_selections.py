@@ -16,6 +16,7 @@ join is shuffled, with keys salted so that none holds the whole catalog.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from marquee.functions.patterns import is_valid_pattern
 from marquee.operators.cleaning import explode_genres
 from marquee.operators.comparison import build_report, kpi_rows, side_totals
-from marquee.operators.explorer import LISTING, LISTING_COLUMNS, search_match
+from marquee.operators.explorer import LISTING, SEARCHED, search_match
 from marquee.operators.ordering import number_rows
 from marquee.operators.rankings import TOP_COUNTRIES, TOP_GENRES, leader
 from marquee.operators.selection import DEFAULT_FLOOR, default_range, is_known_country
@@ -36,6 +37,7 @@ SALTS = 32
 
 CELL_KEYS = ("type", "country_primary", "rating", "catalog_year")
 _FIELDS = (("type", "type", 4), ("country", "country_primary", 2), ("rating", "rating", 1))
+_SETTINGS = ("search_term", "sort_by", "sort_desc")
 
 
 def resolve_selections(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
@@ -53,9 +55,7 @@ def resolve_selections(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FL
         *[F.col(f).alias(f"_k_{f}") for f, _, _ in _FIELDS],
         F.coalesce(F.col("year_from"), default_lo).alias("_lo"),
         F.coalesce(F.col("year_to"), default_hi).alias("_hi"),
-        F.col("search_term"),
-        F.col("sort_by"),
-        F.col("sort_desc"),
+        *_SETTINGS,
         (F.col("search_term").isNull() | is_valid_pattern(F.col("search_term"))).alias("_valid"),
     )
 
@@ -73,36 +73,32 @@ def match_selections(
     return _join_selections(df, sel, carry)
 
 
-def _join_selections(df: DataFrame, sel: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    patterns = F.expr(
-        "array("
-        + ", ".join(
-            "named_struct('_mask', {m}, {fields})".format(
-                m=m,
-                fields=", ".join(
-                    f"'_k_{f}', " + (f"`{c}`" if m & bit else "CAST(NULL AS STRING)")
-                    for f, c, bit in _FIELDS
-                ),
-            )
-            for m in range(8)
-        )
-        + ")"
-    )
+def _join_selections(df: DataFrame, sel: DataFrame, carry: tuple[str, ...] = (), test: Column | None = None) -> DataFrame:
+    """``df`` rows with the ``filter_id`` and the columns ``carry`` of every selection of ``sel`` that keeps them.
+
+    ``test`` is a costly condition, tried last; it names a selection's columns with the prefix ``_of_``.
+    """
+    unset = F.lit(None).cast("string")
+    patterns = F.array(*(
+        F.struct(F.lit(m).alias("_mask"), *((F.col(c) if m & bit else unset).alias(f"_k_{f}") for f, c, bit in _FIELDS))
+        for m in range(8)
+    ))
     # Every title has the key "any type, country and rating". Each selection comes once for every
     # salt, so where Spark shuffles the join such a key is dealt to many tasks.
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int"))
+    spread = ["title"] if "title" in df.columns else df.columns
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS)).cast("int"))
     keyed = salted.withColumn("_pattern", F.explode(patterns))
-    sel = sel.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    key = keyed["_pattern"]
-    cond = [keyed["_salt"] == sel["_salt"], key.getField("_mask") == sel["_mask"]]
-    cond += [key.getField(f"_k_{f}").eqNullSafe(sel[f"_k_{f}"]) for f, _, _ in _FIELDS]
+    asked = sel.select(F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_copy"), *(F.col(c).alias(f"_of_{c}") for c in sel.columns))
+    cond = [F.col("_salt") == F.col("_copy"), F.col("_pattern._mask") == F.col("_of__mask")]
+    cond += [F.col(f"_pattern._k_{f}").eqNullSafe(F.col(f"_of__k_{f}")) for f, _, _ in _FIELDS]
     # Written so that the optimizer infers no "year is not null" filter for the cells: every
     # branch built on the same cells then keeps one identical subtree, and Spark computes the
     # cells once and reuses them (rows without a year never match either way).
-    year = keyed["catalog_year"]
-    cond += [F.when(year.isNull(), F.lit(False)).otherwise(year.between(sel["_lo"], sel["_hi"]))]
-    joined = keyed.join(sel, on=cond, how="inner")
-    return joined.select(sel["filter_id"], *[keyed[c] for c in df.columns], *[sel[c] for c in carry])
+    year = F.col("catalog_year")
+    cond += [F.when(year.isNull(), F.lit(False)).when(~year.between(F.col("_of__lo"), F.col("_of__hi")), F.lit(False)).otherwise(F.lit(True) if test is None else test)]
+    return keyed.join(asked, on=cond).select(
+        F.col("_of_filter_id").alias("filter_id"), *df.columns, *(F.col(f"_of_{c}").alias(c) for c in carry)
+    )
 
 
 def select_catalog(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
@@ -263,51 +259,43 @@ def top_genres_by_filter(
     return _ranked(counts, "filter_id", "genre", n).withColumn("rank", F.col("rank").cast("int"))
 
 
-def _leader_of(
-    matched: DataFrame, key: str, alias: str, where: Column | None = None, with_count: str | None = None
-) -> DataFrame:
-    """Per selection, the ``key`` with most titles among rows meeting ``where``.
-
-    ``where`` is applied inside the aggregates rather than as a filter, so every leader reads
-    the same matched cells (one shared subtree) instead of a filtered copy of its own.
-    """
-    counts = _sum_titles(matched, "filter_id", key)
-    eligible = F.col(key).isNotNull() if where is None else (F.col(key).isNotNull() & where)
-    best = F.when(eligible, F.struct((-F.col("titles")).alias("t"), F.col(key).alias("k")))
-    aggs = [F.min_by(F.col(key), best).alias(alias)]
-    if with_count:
-        aggs.append(F.max(F.when(eligible, F.col("titles"))).alias(with_count))
-    return counts.groupBy("filter_id").agg(*aggs)
+def _leading_genre(matched: DataFrame, alias: str) -> DataFrame:
+    """Per selection, the genre with most titles."""
+    counts = _sum_titles(matched, "filter_id", "genre")
+    return counts.groupBy("filter_id").agg(leader(F.col("genre"), F.col("titles")).alias(alias))
 
 
 def leaders_by_filter(
     saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR, cells: SelectionCells | None = None
 ) -> DataFrame:
     """Per selection: peak year and its titles, dominant type, leading country (with titles),
-    leading rating and leading genre. Empty selections give NULL leaders and zero counts."""
+    leading rating and leading genre. Empty selections give NULL leaders and zero counts.
+
+    All of them come from one long table of (selection, dimension, value, titles), so the matched
+    cells are read once.
+    """
     sc = _cells(saved, cat, floor, cells)
-    parts = [
-        _leader_of(sc.matched, "catalog_year", "peak_year", with_count="peak_titles"),
-        _leader_of(sc.matched, "type", "dominant_type"),
-        _leader_of(
-            sc.matched, "country_primary", "leading_country",
-            where=is_known_country(F.col("country_primary")), with_count="leading_country_titles",
-        ),
-        _leader_of(sc.matched, "rating", "leading_rating"),
-        _leader_of(sc.matched_genres, "genre", "leading_genre"),
-    ]
-    out = sc.saved.select("filter_id")
-    for part in parts:
-        out = out.join(part, on="filter_id", how="left")
-    return out.select(
+    country = F.when(is_known_country(F.col("country_primary")), F.col("country_primary"))
+    values = {"year": F.lit(None), "type": F.col("type"), "country": country, "rating": F.col("rating")}
+    each = F.array(*(
+        F.struct(F.lit(d).alias("dimension"), (F.col("catalog_year") if d == "year" else F.lit(None)).cast("int").alias("year"), v.cast("string").alias("value"))
+        for d, v in values.items()
+    ))
+    long = sc.matched.select("filter_id", "titles", F.inline(each))
+    genres = sc.matched_genres.select("filter_id", "titles", F.lit("genre").alias("dimension"), F.lit(None).cast("int").alias("year"), F.col("genre").alias("value"))
+    counts = _sum_titles(long.union(genres).where("year IS NOT NULL OR value IS NOT NULL"), "filter_id", "dimension", "year", "value")
+    first = lambda d: F.min(F.when(F.col("dimension") == d, F.struct((-F.col("titles")).alias("n"), "year", "value"))).alias(d)
+    leaders = counts.groupBy("filter_id").agg(*map(first, (*values, "genre")))
+    count = lambda d: F.coalesce(-F.col(f"{d}.n"), F.lit(0)).cast("long")
+    return sc.saved.select("filter_id").join(leaders, on="filter_id", how="left").select(
         "filter_id",
-        F.col("peak_year").cast("int"),
-        F.coalesce(F.col("peak_titles"), F.lit(0)).cast("long").alias("peak_titles"),
-        "dominant_type",
-        "leading_country",
-        F.coalesce(F.col("leading_country_titles"), F.lit(0)).cast("long").alias("leading_country_titles"),
-        "leading_rating",
-        "leading_genre",
+        F.col("year.year").alias("peak_year"),
+        count("year").alias("peak_titles"),
+        F.col("type.value").alias("dominant_type"),
+        F.col("country.value").alias("leading_country"),
+        count("country").alias("leading_country_titles"),
+        F.col("rating.value").alias("leading_rating"),
+        F.col("genre.value").alias("leading_genre"),
     )
 
 
@@ -316,7 +304,7 @@ def comparison_reports_by_filter(
 ) -> DataFrame:
     """The selection-versus-catalog report for every non-empty saved selection."""
     sc = _cells(saved, cat, floor, cells)
-    genres = _leader_of(sc.matched_genres, "genre", "s_genre")
+    genres = _leading_genre(sc.matched_genres, "s_genre")
     t = _selection_totals(sc).join(genres, on="filter_id", how="left")
     names = ["o_titles", "o_movies", "o_shows", "o_intl", "o_year_sum", "o_year_n", "o_year_min", "o_year_max", "o_genre"]
     t = _with_overall(t, sc, names)
@@ -330,17 +318,11 @@ def invalid_search_selections(saved: DataFrame) -> DataFrame:
     ).select("filter_id", "search_term")
 
 
-def _searched_listing(saved: DataFrame, cat: DataFrame, floor: int) -> DataFrame:
-    rows = match_selections(
-        cat, saved, cat, floor, carry=("search_term", "sort_by", "sort_desc", "_valid")
-    )
-    listing = rows.select(
-        "filter_id",
-        *[F.col(src).alias(dst) for src, dst in LISTING if src in cat.columns],
-        "search_term", "sort_by", "sort_desc", "_valid",
-    )
-    keep = F.col("_valid") & search_match(listing.columns, F.col("search_term"))
-    return listing.where(keep)
+def _searched(selections: DataFrame, cat: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """``columns`` of each title once for every selection (see ``resolve_selections``) that keeps and finds it."""
+    wanted = [*dict.fromkeys([*CELL_KEYS, *(c for c in SEARCHED if c in cat.columns), *columns])]
+    found = search_match(cat.columns, F.col("_of_search_term"))
+    return _join_selections(cat.select(*wanted), selections.where("_valid"), _SETTINGS, found)
 
 
 def search_listing(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
@@ -348,30 +330,35 @@ def search_listing(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR)
 
     ``position`` follows ``sort_by`` (descending when ``sort_desc``), nulls last, ties broken
     by every listing column ascending; it is NULL when no sort is saved. Selections whose
-    term is not a valid pattern give no rows (see ``invalid_search_selections``).
+    term is not a valid pattern give no rows (see ``invalid_search_selections``). Only the
+    titles of selections with a sort are sorted.
     """
-    listing = _searched_listing(saved, cat, floor)
+    listed = [(src, dst) for src, dst in LISTING if src in cat.columns]
+    names, sources = [dst for _, dst in listed], [src for src, _ in listed]
+    listing = lambda selections: _searched(selections, cat, sources).select(
+        "filter_id", *(F.col(src).alias(dst) for src, dst in listed), *_SETTINGS
+    )
     by, desc = F.col("sort_by"), F.col("sort_desc")
-    numeric = [c for c in ("year_added", "release_year") if c in listing.columns]
-    text = [c for c in LISTING_COLUMNS if c in listing.columns and c not in numeric]
+    numeric = [c for c in ("year_added", "release_year") if c in names]
     num_key = F.lit(None).cast("long")
     for c in numeric:
         num_key = F.when(by == c, F.col(c).cast("long")).otherwise(num_key)
     txt_key = F.lit(None).cast("string")
-    for c in text:
-        txt_key = F.when(by == c, F.col(c)).otherwise(txt_key)
+    for c in names:
+        if c not in numeric:
+            txt_key = F.when(by == c, F.col(c)).otherwise(txt_key)
     order = [
         F.when(~desc, num_key).asc_nulls_last(),
         F.when(desc, num_key).desc_nulls_last(),
         F.when(~desc, txt_key).asc_nulls_last(),
         F.when(desc, txt_key).desc_nulls_last(),
-    ] + [F.col(c).asc_nulls_last() for c in LISTING_COLUMNS if c in listing.columns]
-    numbered = number_rows(listing, order, groups=["filter_id"])
-    sortable = by.isin(*[c for c in LISTING_COLUMNS if c in listing.columns])
-    cols = [c for c in LISTING_COLUMNS if c in listing.columns]
-    return numbered.select(
-        "filter_id", F.when(sortable, F.col("position")).cast("int").alias("position"), *cols
-    )
+    ] + [F.col(c).asc_nulls_last() for c in names]
+    selections = resolve_selections(saved, cat, floor)
+    sortable = F.coalesce(by.isin(*names), F.lit(False))
+    numbered = number_rows(listing(selections.where(sortable)), order, groups=["filter_id"])
+    unsorted = listing(selections.where(~sortable)).withColumn("position", F.lit(None).cast("int"))
+    cols = ["filter_id", "position", *names]
+    return numbered.select(*cols).union(unsorted.select(*cols))
 
 
 def search_match_counts_by_filter(
@@ -382,7 +369,7 @@ def search_match_counts_by_filter(
     Pass the ``search_listing`` result as ``listing`` when it is computed anyway: the counts
     then read its shuffle instead of searching the catalog again.
     """
-    rows = listing if listing is not None else _searched_listing(saved, cat, floor)
+    rows = listing if listing is not None else _searched(resolve_selections(saved, cat, floor), cat)
     counts = rows.groupBy("filter_id").agg(F.count(F.lit(1)).alias("titles"))
     valid = saved.where(
         F.col("search_term").isNull() | is_valid_pattern(F.col("search_term"))
