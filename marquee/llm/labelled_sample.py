@@ -26,4 +26,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     ]
     ids = F.broadcast(chosen[0].union(chosen[1]).dropDuplicates(["_id"]))
     joined = documents.join(ids, documents["doc_id"] == ids["_id"])
-    return joined.select(documents["doc_id"], documents["text"], "target")
+    return joined.select(documents["doc_id"], documents["text"], ids["target"])

@@ -230,12 +230,13 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     document stays, even if no line is left. Null texts stay null. Rows that share an id lose
     the same lines; rows without an id keep theirs.
     """
-    gone = repeated_lines(documents.where(F.col("doc_id").isNotNull()), similarity).withColumnRenamed("doc_id", "_id")
+    gone = repeated_lines(documents.select("doc_id", "text").where(F.col("doc_id").isNotNull()), similarity)
+    gone = gone.select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     joined = documents.join(gone, documents["doc_id"] == gone["_id"], "left")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("lines", i))
-    text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    before, numbers = documents["text"], gone["_lines"]
+    kept = F.filter(F.split(before, "\n"), lambda line, i: ~F.array_contains(numbers, i))
+    text = F.when(numbers.isNull(), before).otherwise(F.array_join(kept, "\n"))
     changed = {"text": text.alias("text")}
     if "n_chars" in documents.columns:
-        changed["n_chars"] = F.when(F.col("lines").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast("long").alias("n_chars")
+        changed["n_chars"] = F.when(numbers.isNull(), documents["n_chars"]).otherwise(F.length(text)).cast("long").alias("n_chars")
     return joined.select(*(changed.get(c, documents[f"`{c}`"]) for c in documents.columns))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.labelled_sample import held_out, labelled_sample
@@ -163,8 +163,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = 2000)
     return fit_attention(x, np.array([r.counts for r in rows]), np.array([r.target for r in rows]))
 
 
-def score_quality(documents: DataFrame, model: AttentionModel | None) -> DataFrame:
-    """``documents`` with their ``quality_score``, the chance that a reader marks them good.
+def quality_of(text: Column, model: AttentionModel | None) -> Column:
+    """The chance that a reader marks a text good.
 
     Every passage of every text counts. Null and empty texts are scored as one empty passage;
     without a model every score is 0.5.
@@ -177,19 +177,17 @@ def score_quality(documents: DataFrame, model: AttentionModel | None) -> DataFra
         runs = [model.score(x, counts) for x, counts in passages(texts.tolist())]
         return pd.Series(np.concatenate(runs) if runs else np.zeros(0), dtype="float64")
 
-    return documents.withColumn("quality_score", score("text"))
+    return score(text)
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``documents``."""
-    scored = score_quality(documents.select("doc_id", "text"), fit_quality(documents, labels, per_class))
-    score = F.col("quality_score")
-    return scored.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    scored = documents.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_of(F.col("text"), fit_quality(documents, labels, per_class)).alias("score")
     )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, per_class: int = 2000, threshold: float = 0.5) -> DataFrame:
     """``documents`` without those that score below ``threshold``. Columns stay as they are."""
-    scored = score_quality(documents, fit_quality(documents, labels, per_class))
-    return scored.where(F.col("quality_score") >= threshold).select(*(f"`{c}`" for c in documents.columns))
+    return documents.where(quality_of(F.col("text"), fit_quality(documents, labels, per_class)) >= threshold)

@@ -13,6 +13,9 @@ KINDS = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 
+#: A kind for values that stand alone elsewhere in a text that gives them away, and what may be one.
+ALONE, _ALONE = "alone", r"[A-Za-z0-9+/_.=-]{7,}[A-Za-z0-9+/_=-]"
+
 SPAN = "array<struct<start:bigint,`end`:bigint,kind:int,value:string>>"
 
 
@@ -27,7 +30,7 @@ def _starts(pieces: Column, matches: Column) -> Column:
 
 
 def _spans(text: Column, matches: Column, kind: int) -> Column:
-    _, pattern, group, least = KINDS[kind]
+    _, pattern, group, least = (*KINDS, (ALONE, _ALONE, 0, 8))[kind]
     value = (lambda m: F.regexp_extract(m, pattern, group)) if group else (lambda m: m)
     spans = F.zip_with(
         _starts(F.split(text, pattern, -1), matches), matches,
@@ -49,6 +52,14 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     return found.withColumn("candidates", spans).drop(*(f"_matches{i}" for i in range(len(KINDS))))
 
 
+def _standing_alone(found: DataFrame) -> Column:
+    """Spans outside the ``candidates`` of a text that hold the value of one of them and no sign more."""
+    text = F.when(F.size("candidates") > 0, F.col("text")).otherwise("")
+    inside = lambda s: F.exists("candidates", lambda c: (c["start"] <= s["start"]) & (s["end"] <= c["end"]))
+    spans = _spans(text, F.regexp_extract_all(text, F.lit(_ALONE), F.lit(0)), len(KINDS))
+    return F.filter(spans, lambda s: F.array_contains(F.transform("candidates", lambda c: c["value"]), s["value"]) & ~inside(s))
+
+
 def looks_live(value: Column) -> Column:
     """Whether a value is made up like a credential, not like a word, a name or a filler.
 
@@ -82,12 +93,13 @@ def scan_secrets(documents: DataFrame, owner: str = "source", repository: str =
     """Every row's credentials: ``doc_id``, ``candidates``, and how many are ``live`` or ``shared``.
 
     ``live`` holds the distinct values that look live and that fewer than ``shared_by`` owners
-    have; ``text_hash`` tells rows that share an id apart.
+    have, and ``alone`` the spans where such a value also stands by itself in the text. ``text_hash`` tells rows that share an id apart.
     A missing owner or repository counts as one of its own. The short list of candidates is
     checkpointed, so texts are searched once and never shuffled. Repeated rows each give a row.
     """
     columns = [F.col("doc_id"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.col("candidates"), F.xxhash64("text").alias("text_hash")]
-    found = find_candidates(documents).select(*columns).checkpoint()
+    found = find_candidates(documents.select(*dict.fromkeys(["doc_id", "text", owner, repository])))
+    found = found.select(*columns, _standing_alone(found).alias("alone")).checkpoint()
     found = found.withColumn("row", F.monotonically_increasing_id())
     known = ownership(found, shared_by).select("hash", "shared")
     each = found.select("row", F.explode("candidates.value").alias("value")).withColumn("hash", F.xxhash64("value"))
@@ -96,19 +108,28 @@ def scan_secrets(documents: DataFrame, owner: str = "source", repository: str =
         F.collect_set(F.when(live, F.col("value"))).alias("live"),
         F.count_if("shared").alias("n_shared"), F.count_if(live).alias("n_live"),
     )
-    return found.join(judged, "row", "left").select(
-        "doc_id", "text_hash", "candidates", F.coalesce("live", F.array().cast("array<string>")).alias("live"),
+    judged = found.join(judged, "row", "left").withColumn("live", F.coalesce("live", F.array().cast("array<string>")))
+    return judged.select(
+        "doc_id", "text_hash", "candidates", "live", F.filter("alone", lambda s: F.array_contains("live", s["value"])).alias("alone"),
         *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_live", "n_shared")),
     )
 
 
 def secret_report(documents: DataFrame, owner: str = "source", repository: str = "doc_id", shared_by: int = 3) -> DataFrame:
-    """One row per document: counts of each kind, all spans as ``kind:start:end``, and a digest."""
-    names = F.array(*(F.lit(k[0]) for k in KINDS))
-    spans = F.array_join(F.transform("candidates", lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+    """One row for every row of ``documents``: what looks like a credential in it, and where.
+
+    ``spans`` lists the candidates as ``kind:start:end``, and with the kind ``alone`` the other
+    places where one of their live-looking values stands. ``base_sha256`` is a digest of the
+    candidates only. Null and empty texts have no spans; repeated rows each give a row.
+    """
+    names = F.array(*(F.lit(k) for k in (*(k[0] for k in KINDS), ALONE)))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
     count = [F.size(F.filter("candidates", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k[0]}") for i, k in enumerate(KINDS)]
     found = scan_secrets(documents, owner, repository, shared_by)
-    return found.select("doc_id", *count, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"), "n_live", "n_shared")
+    return found.select(
+        "doc_id", *count, F.sha2(listed(F.col("candidates")), 256).alias("base_sha256"),
+        listed(F.sort_array(F.concat("candidates", "alone"))).alias("spans"), "n_live", "n_shared",
+    )
 
 
 def _without(text: Column, spans: Column, mark: str) -> Column:
@@ -131,21 +152,21 @@ def _without(text: Column, spans: Column, mark: str) -> Column:
 def redact_secrets(documents: DataFrame, owner: str = "source", shared_by: int = 3, mark: str = "[SECRET]") -> DataFrame:
     """``documents`` with live-looking credentials replaced by ``mark``; shared examples stay.
 
-    Only the places where a credential was found change, not other places that hold the same
+    Places where such a value stands alone change too, but not longer words that hold the same
     signs. Columns stay as they are, ``n_chars`` follows the new text.
     """
     found = scan_secrets(documents, owner, shared_by=shared_by).where("n_live > 0")
-    own = F.filter("candidates", lambda s: F.array_contains("live", s["value"]))
+    own = F.concat(F.filter("candidates", lambda s: F.array_contains("live", s["value"])), F.col("alone"))
     own = F.transform(own, lambda s: F.struct((s["end"] - F.length(s["value"])).alias("start"), s["end"].alias("end")))
     spans = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.sort_array(own).alias("_spans"))
     spans = spans.groupBy("_id", "_hash").agg(F.max("_spans").alias("_spans"))
     same = documents["doc_id"].eqNullSafe(spans["_id"]) & (F.xxhash64(documents["text"]) == spans["_hash"])
     joined = documents.join(spans, same, "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_spans"), mark))
+    text = F.when(spans["_spans"].isNull(), documents["text"]).otherwise(_without(documents["text"], spans["_spans"], mark))
     return joined.select(*_with_text(documents, text))
 
 
 def _with_text(documents: DataFrame, text: Column) -> list[Column]:
     """The columns of ``documents`` with another text, and its length where they keep one."""
-    changed = {"text": text, "n_chars": F.when(F.col("text").isNotNull(), F.length(text).cast("long")).otherwise(documents["n_chars"]) if "n_chars" in documents.columns else None}
+    changed = {"text": text, "n_chars": F.when(documents["text"].isNotNull(), F.length(text).cast("long")).otherwise(documents["n_chars"]) if "n_chars" in documents.columns else None}
     return [changed[c].alias(c) if c in changed else documents[f"`{c}`"] for c in documents.columns]
