@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +65,20 @@ def _line_sets(documents: DataFrame) -> DataFrame:
     return sets.select("*", F.size("tokens").alias("n"), *_parities(F.col("tokens")))
 
 
+def _stored_sets(documents: DataFrame, folder: str) -> DataFrame:
+    """``_line_sets`` stored in ``folder``, without those that have no words.
+
+    They are stored in buckets by ``key``, so that joins on it read them where they are instead
+    of shuffling all tokens again.
+    """
+    spark, name = documents.sparkSession, f"line_sets_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _line_sets(documents).write.bucketBy(buckets, "key").sortBy("key").saveAsTable(name, format="parquet", path=f"{folder}/sets")
+    sets = spark.table(name).where(F.col("n") > 0)
+    spark.sql(f"DROP TABLE {name}")  # only its entry in the catalog; the files stay
+    return sets
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     return lines.withColumn("key", F.xxhash64("text"))
@@ -81,12 +96,16 @@ def _may_match(similarity: float) -> Column:
     """
     sizes = F.abs("n_a") + F.abs("n_b")
     fits = F.least(F.abs("n_a"), F.abs("n_b")) + 1e-9 >= similarity * F.greatest(F.abs("n_a"), F.abs("n_b"))
-    apart = sum(F.bit_count(F.col(f"odd{h}_a").bitwiseXOR(F.col(f"odd{h}_b"))) for h in (0, 1))
-    close = apart * (1 + similarity) <= (1 - similarity) * sizes + 1e-9
+    close = _apart() * (1 + similarity) <= (1 - similarity) * sizes + 1e-9
     earlier = F.struct("doc_id_b", "line_b", "key_b") < F.struct("doc_id_a", "line_a", "key_a")
     return fits & close & earlier
 
 
+def _apart() -> Column:
+    """In how many parities the token sets of a pair differ."""
+    return sum(F.bit_count(F.col(f"odd{h}_a").bitwiseXOR(F.col(f"odd{h}_b"))) for h in (0, 1))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The keys ``a`` of pairs ``(a, b)`` whose token sets have a Jaccard similarity of ``similarity``."""
     for side in "ab":
@@ -96,6 +115,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.where(alike).select(F.col("a").alias("key")).distinct()
 
 
+def _with_a_match(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The keys ``a`` of pairs ``(apart, a, b)`` of which at least one is similar enough.
+
+    For each key the pair that differs in fewest parities is tried first, which settles nearly
+    all of them. So tokens are fetched for all of its pairs only where that one fails.
+    """
+    pairs = pairs.distinct().checkpoint()
+    best = pairs.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best")).select("a", "best.b")
+    found = _verified(best, sets, similarity).checkpoint()
+    rest = pairs.select("a", "b").join(found.select(F.col("key").alias("a")), "a", "left_anti")
+    return found.union(_verified(rest, sets, similarity)).distinct()
+
+
 def _like_the_first(sets: DataFrame, similarity: float) -> DataFrame:
     """Keys of sets that match the earliest set of a group of sets with a token in common.
 
@@ -113,7 +145,7 @@ def _like_the_first(sets: DataFrame, similarity: float) -> DataFrame:
     each = sets.select(*known, F.explode(F.array(*groups)).alias("group"))
     first = each.groupBy("group").agg(F.min(F.struct(*known)).alias("first")).select("group", "first.*")
     pairs = _side(each, "a", "group").join(_side(first, "b", "group"), "group").where(_may_match(similarity))
-    return _verified(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), sets, similarity)
+    return _with_a_match(pairs.select(_apart().alias("apart"), F.col("key_a").alias("a"), F.col("key_b").alias("b")), sets, similarity)
 
 
 def _like_any_earlier(sets: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
@@ -131,7 +163,7 @@ def _like_any_earlier(sets: DataFrame, settled: DataFrame, similarity: float) ->
     enough = most * (1 + similarity) + 1e-9 >= similarity * (F.abs("n_a") + F.abs("n_b"))
     asks = F.col("n_a") + F.abs("n_b") > F.abs("n_b")
     pairs = _side(each, "a", "token").join(_side(each, "b", "token"), "token").where(asks & _may_match(similarity) & enough)
-    return _verified(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), sets, similarity)
+    return _with_a_match(pairs.select(_apart().alias("apart"), F.col("key_a").alias("a"), F.col("key_b").alias("b")), sets, similarity)
 
 
 def _prefix(similarity: float) -> Column:
@@ -212,8 +244,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     of each distinct line are stored once, as 32-bit hashes, in the session's shared folder.
     """
     spark, stored = documents.sparkSession, run_folder(documents.sparkSession, "lines")
-    _line_sets(documents).write.parquet(f"{stored}/sets")
-    sets = spark.read.parquet(f"{stored}/sets").where(F.col("n") > 0)
+    sets = _stored_sets(documents, stored)
     _like_the_first(sets, similarity).write.parquet(f"{stored}/settled")
     settled = spark.read.parquet(f"{stored}/settled")
     later = settled.union(_like_any_earlier(sets, settled, similarity)).withColumn("later", F.lit(True))
