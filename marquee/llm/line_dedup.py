@@ -131,18 +131,18 @@ def _with_a_match(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
 def _like_the_first(sets: DataFrame, similarity: float) -> DataFrame:
     """Keys of sets that match the earliest set of a group of sets with a token in common.
 
-    A set joins one group for each of ``LANDMARKS``: that of its token nearest to the landmark,
-    which similar sets mostly share. Groups are split in eight by different bits of the key, so
+    A set joins one group for each of ``LANDMARKS``: that of its tokens nearest to this and to the
+    next landmark, which similar sets mostly share and others hardly ever. Groups are split in eight by different bits of the key, so
     no group is hot and a set meets different first sets. This settles nearly all lines of a
     large group of near copies by a few comparisons each, without pairing them with one another.
     """
     known = ["doc_id", "line", "key", "n", "odd0", "odd1"]
+    nearest = [F.array_min(F.transform("tokens", lambda t, x=x: t.bitwiseXOR(F.lit(x)))).alias(f"near{i}") for i, x in enumerate(LANDMARKS)]
     groups = []
-    for i, landmark in enumerate(LANDMARKS):
-        nearest = F.array_min(F.transform("tokens", lambda t: t.bitwiseXOR(F.lit(landmark))))
+    for i in range(len(LANDMARKS)):
         part = F.shiftright("key", 3 * i).bitwiseAND(F.lit(7))
-        groups.append(F.xxhash64(F.lit(i), nearest, part))
-    each = sets.select(*known, F.explode(F.array(*groups)).alias("group"))
+        groups.append(F.xxhash64(F.lit(i), f"near{i}", f"near{(i + 1) % len(LANDMARKS)}", part))
+    each = sets.select(*known, *nearest).select(*known, F.explode(F.array(*groups)).alias("group"))
     first = each.groupBy("group").agg(F.min(F.struct(*known)).alias("first")).select("group", "first.*")
     pairs = _side(each, "a", "group").join(_side(first, "b", "group"), "group").where(_may_match(similarity))
     return _with_a_match(pairs.select(_apart().alias("apart"), F.col("key_a").alias("a"), F.col("key_b").alias("b")), sets, similarity)
