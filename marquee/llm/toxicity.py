@@ -2,7 +2,8 @@
 
 A disguised word (``1d10t``, ``i.d.i.o.t``, ``idiooot``) is a lattice: every character may
 stand for a letter, for itself, or for nothing. The likeliest reading under a character model
-of the corpus restores it. Word shapes learned from labelled documents then score the text.
+of the corpus restores it. Word shapes learned from labelled documents then mark words, and a
+text is scored by how many of its words are marked and how surely.
 """
 
 from __future__ import annotations
@@ -56,8 +57,11 @@ _AROUND = ".,;:?!\"'()[]#%&$*"
 #: Longer words are restored in parts of this length, each of which overlaps the next by half.
 _PART = 40
 
-#: Toxic documents a shape must add to make up for one clean document that has it.
-CLEAN_COST = 20
+#: Share of a text's words at which a shape counts in full; passing mentions count less.
+DENSE = 0.005
+
+#: Score of any text if no word shape tells toxic documents apart.
+BASE_SCORE = 0.02
 
 #: Distinct words a Python worker remembers the evidence of.
 _REMEMBERED = 800_000
@@ -130,16 +134,20 @@ def shapes(word: str) -> list[str]:
 
 @dataclass
 class ToxicityModel:
-    """Word shapes with the chance that a text which has them is toxic, and the restorer's model."""
+    """Word shapes that mark toxic texts, what marks are worth, and the restorer's model.
+
+    ``marks`` gives for each shape the log odds that a text which has it at all is toxic.
+    ``worth`` is a logistic model over ``signs``.
+    """
 
-    evidence: dict[str, float]
-    base: float
+    marks: dict[str, float]
     letters: list
-    _known: dict[str, str | None] = field(default_factory=dict)
+    worth: np.ndarray = field(default_factory=lambda: np.array([np.log(BASE_SCORE / (1 - BASE_SCORE)), 0.0, 0.0]))
+    _known: dict[str, float | None] = field(default_factory=dict)
 
-    def words(self, text: str) -> set[str]:
-        """The distinct words of a text in lower case; letters set apart by spaces are one word."""
-        out = set(text.lower().split())
+    def words(self, text: str) -> Counter[str]:
+        """The words of a text in lower case, counted; letters set apart by spaces are one word."""
+        out = Counter(text.lower().split())
         if _MAY_SPELL.search(text):
             out.update(m[0].lower() for m in _SPELLED.finditer(text) if _LETTER.search(m[0]))
         return out
@@ -156,90 +164,122 @@ class ToxicityModel:
                 out += [restore(part, self.letters) for part in parts(shown)]
         return out
 
-    def _shape(self, word: str) -> str | None:
-        found = [s for w in self.readings(word) for s in shapes(w) if s in self.evidence]
-        return max(found, key=self.evidence.__getitem__, default=None)
+    def shapes_of(self, word: str) -> set[str]:
+        return {s for reading in self.readings(word) for s in shapes(reading)}
 
-    def score(self, text: str | None) -> float:
-        """One minus the chance that all evidence in the text misleads."""
+    def signs(self, text: str | None) -> tuple[float, float, float]:
+        """One, how densely marked words stand in the text, and the log odds of its surest mark."""
         known = self._known
         if len(known) > _REMEMBERED:
             known.clear()
         words = self.words(text or "")
-        for word in words.difference(known):
-            known[word] = self._shape(word)
-        miss = 1 - self.base
-        for shape in set(map(known.__getitem__, words)) - {None}:
-            miss *= 1 - self.evidence[shape]
-        return 1 - miss
+        for word in words.keys() - known.keys():
+            known[word] = max((self.marks[s] for s in self.shapes_of(word) if s in self.marks), default=None)
+        marked = {word: known[word] for word in words if known[word] is not None}
+        share = sum(words[word] for word in marked) / max(1, words.total())
+        return 1.0, float(np.log1p(share / DENSE)), max(marked.values(), default=0.0)
+
+    def score(self, text: str | None) -> float:
+        return float(1 / (1 + np.exp(-self.worth @ self.signs(text))))
 
 
 def learn_shapes(sample: list[tuple[str, int]], letters: list, cover: int = 4) -> ToxicityModel:
-    """Choose word shapes that mark toxic documents, one after another.
-
-    Each next shape is the one whose words occur in most toxic documents not yet covered
-    ``cover`` times, and in hardly any other; of equals the longest. Its words are then
-    explained and speak for no other shape. A shape counts by the distinct words it follows if
-    they are fewer than its documents, so that what a group of copies shares by chance counts
-    little. It needs so many that hardly any of all shapes would occur in toxic documents only
-    by chance. Its evidence is its share of toxic documents, smoothed.
+    """Choose word shapes that mark toxic documents, one after another, and weigh them.
+
+    A shape counts in a document by its share of the words, in full from ``DENSE`` on. Each next
+    shape is the one that counts most in toxic documents not yet covered ``cover`` times, less
+    what it counts in clean ones; of equals the longest. Its words are then explained and speak
+    for no other shape. A shape counts by the distinct words it follows if they are fewer, so
+    that what a group of copies shares by chance counts little. It must count so much more in
+    toxic documents that hardly any of all shapes would do so by chance.
     """
-    model = ToxicityModel({}, 0.02, letters)
+    model = ToxicityModel({}, letters)
     clean: Counter[str] = Counter()
-    places: dict[str, set[int]] = defaultdict(set)
+    clean_documents: Counter[str] = Counter()
+    places: dict[str, dict[int, float]] = defaultdict(dict)
     contexts: dict[str, set[str]] = defaultdict(set)
     toxic = 0
     for text, target in sample:
+        words = model.words(text)
+        strength = {word: min(1.0, n / words.total() / DENSE) for word, n in words.items()}
         if not target:
-            clean.update(model.words(text))
+            clean.update(strength)
+            clean_documents.update(words.keys())
             continue
         shown = text.lower().split()
-        before = dict.fromkeys(model.words(text), "") | dict(zip(shown, ["", *shown], strict=False))
+        before = dict.fromkeys(words, "") | dict(zip(shown, ["", *shown], strict=False))
         for word, previous in before.items():
-            places[word].add(toxic)
+            places[word][toxic] = strength[word]
             contexts[word].add(previous)
         toxic += 1
-    spoiled: Counter[str] = Counter()
-    for word, n in clean.items():
-        for shape in {s for w in model.readings(word) for s in shapes(w)}:
-            spoiled[shape] += n
     members: dict[str, set[str]] = defaultdict(set)
     for word in places:
-        for shape in {s for w in model.readings(word) if len(w) > 2 for s in shapes(w)}:
+        for shape in model.shapes_of(word) if len(word) > 2 else ():
             members[shape].add(word)
+    spoiled, mentioned = Counter(), Counter()
+    for word, n in clean.items():
+        for shape in model.shapes_of(word) & members.keys():
+            spoiled[shape] += n
+            mentioned[shape] += clean_documents[word]
 
     covered = np.zeros(toxic, np.int64)
-
-    def gain(shape: str) -> int:
-        found = np.fromiter(set().union(*(places[w] for w in members[shape])), np.int64)
-        follows = len(set().union(*(contexts[w] for w in members[shape])))
-        return min(int((covered[found] < cover).sum()), follows) - CLEAN_COST * spoiled[shape]
-
     share = min(0.9, (toxic + 1) / (len(sample) + 2))
-    least = max(3, int(np.ceil(np.log(0.1 / (len(members) + 1)) / np.log(share))))
-    size = {s: len(set().union(*(places[w] for w in m))) for s, m in members.items()}
-    open_shapes = {s: n for s, n in size.items() if n >= least and spoiled[s] <= 0.02 * n}
+    doubt = np.log((len(members) + 1) / 0.1)
+
+    def count(shape: str) -> float:
+        """How much a shape counts in toxic documents, or 0 if that may be chance."""
+        found: Counter[int] = Counter()
+        for word in members[shape]:
+            found.update(places[word])
+        n = sum(min(1.0, strength) for document, strength in found.items() if covered[document] < cover)
+        n = min(n, len(set().union(*(contexts[word] for word in members[shape]))))
+        part = n / (n + spoiled[shape]) if n else 0.0
+        if n < 3 or part < max(0.5, share):
+            return 0.0
+        other = (1 - part) * np.log((1 - part) / (1 - share)) if part < 1 else 0.0
+        return n if (n + spoiled[shape]) * (part * np.log(part / share) + other) >= doubt else 0.0
+
+    open_shapes = {shape: n - spoiled[shape] for shape in members if (n := count(shape))}
     while open_shapes:
-        # Gains only fall, so the best is found once none that was higher before beats it.
-        best, most = "", least - 1
+        # Counts only fall, so the best is found once none that was higher before beats it.
+        best, most = "", 0.0
         for shape in sorted(open_shapes, key=lambda s: (-open_shapes[s], -len(s), s)):
-            if open_shapes[shape] < most or open_shapes[shape] < least:
+            if open_shapes[shape] < most:
                 break
-            open_shapes[shape] = now = gain(shape)
+            now = count(shape)
+            if not now:
+                del open_shapes[shape]
+                continue
+            open_shapes[shape] = now = now - spoiled[shape]
             if (now, len(shape)) > (most, len(best)):
                 best, most = shape, now
         if not best:
             break
-        model.evidence[best] = (size[best] + 0.5) / (size[best] + spoiled[best] + 1)
         words = members[best].copy()
-        covered[list(set().union(*(places[w] for w in words)))] += 1
+        found = list(set().union(*(places[word] for word in words)))
+        model.marks[best] = float(np.log((len(found) + 0.5) / (mentioned[best] + 0.5)))
+        covered[found] += 1
         del open_shapes[best]
         for word in words:
-            for shape in {s for w in model.readings(word) for s in shapes(w)}:
+            for shape in model.shapes_of(word):
                 members[shape].discard(word)
+    if model.marks:
+        signs = np.array([model.signs(text) for text, _ in sample])
+        model.worth = fit_logistic(signs, np.array([target for _, target in sample], float))
     return model
 
 
+def fit_logistic(signs: np.ndarray, targets: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
+    """Weights of a logistic model with a small penalty on their squares (Newton's method)."""
+    weights = np.zeros(signs.shape[1])
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-signs @ weights))
+        slope = signs.T @ (chance - targets) + ridge * weights
+        bend = (signs * (chance * (1 - chance))[:, None]).T @ signs + ridge * np.eye(len(weights))
+        weights = weights - np.linalg.solve(bend, slope)
+    return weights
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
     """Fit on up to ``per_class`` documents of each label in ``labels.toxic``, a bounded sample.
 

@@ -6,9 +6,11 @@ import random
 import re
 import zlib
 
+import numpy as np
+
 from marquee.llm.quality import keep_good, quality_scores
 from marquee.llm.secrets import redact_secrets, secret_report
-from marquee.llm.toxicity import character_model, restore, toxicity_scores
+from marquee.llm.toxicity import character_model, fit_logistic, restore, toxicity_scores
 from marquee.llm.vector_search import top_k
 
 SCHEMA = "doc_id long, text string, source string, score string"
@@ -118,6 +120,34 @@ def test_disguised_words_count_as_evidence(spark):
     assert got[20_000] == 0
 
 
+def test_signs_that_clean_texts_mention_too_count_by_how_often_they_stand(spark):
+    # Made-up texts: insults are any words that begin with "zurk", which clean texts sometimes quote.
+    draw, rows, labels = random.Random(5), [], []
+    word = lambda: "".join(draw.choice("kalomirentus") for _ in range(draw.randint(3, 8)))
+    for i in range(600):
+        toxic, text = i % 4 == 0, [word() for _ in range(300)]
+        for _ in range(6 if toxic else i % 8 == 1):
+            text.insert(draw.randrange(300), "zurk" + word())
+        rows.append((i, " ".join(text), "s", "x"))
+        labels.append((i, 1, int(toxic)))
+    got = toxicity_scores(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, LABELS)).collect()
+    held = [r for r in got if r.held_out]
+    assert sum(r.predicted == labels[r.doc_id][2] for r in held) >= 0.98 * len(held)
+
+
+def test_weights_of_signs_are_where_the_slope_is_flat():
+    draw = np.random.default_rng(3)
+    signs, targets = np.c_[np.ones(80), draw.normal(size=(80, 2))], draw.integers(0, 2, 80).astype(float)
+
+    def loss(weights):
+        chance = 1 / (1 + np.exp(-signs @ weights))
+        return -np.sum(np.log(np.where(targets == 1, chance, 1 - chance))) + 0.05 * weights @ weights
+
+    found = fit_logistic(signs, targets, ridge=0.1)
+    slopes = [(loss(found + step) - loss(found - step)) / 2e-5 for step in 1e-5 * np.eye(3)]
+    assert np.allclose(slopes, 0, atol=1e-4)
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr("marquee.llm.vector_search.CANDIDATES_PER_BLOCK", 40)
     draw = random.Random(8)
