@@ -1,12 +1,13 @@
-"""What deliveries bring: values that cleaning has to change, and corrections of earlier ones."""
+"""What deliveries bring: values to clean, corrections of earlier ones, and titles that come late."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.numeric import round1
 from marquee.functions.text import strip
-from marquee.operators.cleaning import LIST_SEPARATOR, RATINGS, coerce_year, parse_date_added
+from marquee.operators.cleaning import LIST_SEPARATOR, RATINGS, coerce_year, parse_date_added, prepare_catalog
 from marquee.sources.csv_files import file_headers, read_catalog_csv
 
 
@@ -58,3 +59,33 @@ def title_corrections(raw: DataFrame) -> DataFrame:
     )
     changes = F.explode(F.array_compact(F.array(*map(change, fields)))).alias("change")
     return pairs.select("show_id", F.col("ingested_at").alias("corrected_at"), changes).select("show_id", "corrected_at", "change.*")
+
+
+def trend_as_reported(raw: DataFrame) -> DataFrame:
+    """Titles per catalog year as they were known at the end of each year of receipt.
+
+    Tells a real decline from records that are still to come: ``pct_of_latest`` compares what was
+    known by the end of ``as_of_year`` with what is known now. Each time counts what the current
+    catalog would have held then; years without deliveries repeat the counts before them.
+
+    A title counts from the year of one record to that of the next that replaces it. So records
+    become additions and removals of a few year pairs, and running sums replace a catalog for each year.
+    """
+    received = F.year("ingested_at")
+    fields = [F.col(c).desc_nulls_first() for c in raw.columns if c not in ("show_id", "ingested_at")]
+    title = Window.partitionBy("show_id").orderBy("ingested_at", *fields)
+    versions = raw.withColumns({"_from": received, "_until": F.lead(received).over(title)})
+    versions = prepare_catalog(versions.where("_until IS NULL OR _until > _from"))
+    change = lambda year, n: F.when(F.col(year).isNotNull(), F.struct(F.col(year).alias("as_of_year"), F.lit(n).alias("n")))
+    changes = versions.select("catalog_year", F.explode(F.array_compact(F.array(change("_from", 1), change("_until", -1)))).alias("change"))
+    sums = changes.groupBy("catalog_year", "change.as_of_year").agg(F.sum("change.n").alias("n"))
+
+    year = Window.partitionBy("catalog_year").orderBy("as_of_year")
+    known = sums.withColumn("last_year", F.max("as_of_year").over(Window.partitionBy()))  # one row per pair of years
+    known = known.where("catalog_year IS NOT NULL").withColumns({
+        "titles": F.sum("n").over(year), "next_year": F.coalesce(F.lead("as_of_year").over(year), F.col("last_year") + 1)
+    })
+    latest = F.last("titles").over(Window.partitionBy("catalog_year").orderBy("as_of_year").rowsBetween(0, Window.unboundedFollowing))
+    known = known.withColumn("share", F.col("titles") / F.nullif(latest, F.lit(0)) * 100.0).where("titles > 0")
+    each = known.withColumn("as_of_year", F.explode(F.sequence("as_of_year", F.col("next_year") - 1)))
+    return each.select("as_of_year", "catalog_year", "titles", round1("share").alias("pct_of_latest"))

@@ -20,6 +20,7 @@ from marquee.operators import (
     deliveries,
     explorer,
     facets,
+    people,
     rankings,
     saved_selections,
     selection,
@@ -101,6 +102,16 @@ def title_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.title_corrections(read_table(spark, data_dir, "catalog_raw"))
 
 
+def trend_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per catalog year as known at the end of each year of receipt."""
+    return deliveries.trend_as_reported(read_table(spark, data_dir, "catalog_raw"))
+
+
+def people_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who directs or appears in titles: how often, when, in which genre and with whom."""
+    return people.people_profiles(current_catalog(spark, data_dir))
+
+
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.explode_genres(_cat(spark, data_dir))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from marquee.operators.breakdowns import catalog_mix_by_year
-from marquee.operators.deliveries import delivery_quality, title_corrections
+from marquee.operators.cleaning import current_catalog
+from marquee.operators.deliveries import delivery_quality, title_corrections, trend_as_reported
+from marquee.operators.people import people_profiles
 
 
 def test_delivery_quality(spark):
@@ -52,3 +54,43 @@ def test_title_corrections(spark):
         (1, third, "title", "a", "A"), (1, third, "rating", "", None),
     ], key=str)
     assert title_corrections(spark.createDataFrame([], schema)).count() == 0
+
+
+CATALOG = (
+    "show_id long, type string, director string, cast_members string, country string, date_added string, year_added string, "
+    "rating string, listed_in string, ingested_at timestamp_ntz"
+)
+
+
+def record(show_id, year_added, received, director=None, cast=None, genres=None):
+    return (show_id, "Movie", director, cast, None, None, year_added, "PG", genres, datetime(received, 6, 1))
+
+
+def test_trend_as_reported(spark):
+    rows = [
+        record(1, "2010", 2010), record(1, "2010", 2010), record(2, "2010", 2010),
+        record(2, "2011", 2013),  # moves to another year
+        record(3, "2010", 2013), record(4, None, 2014),
+        record(5, "2009", 2010), record(5, None, 2013),  # loses its year
+    ]
+    got = {tuple(r) for r in trend_as_reported(spark.createDataFrame(rows, CATALOG)).collect()}
+    early = {(y, 2010, 2, 100.0) for y in (2010, 2011, 2012, 2013, 2014)} | {(y, 2009, 1, None) for y in (2010, 2011, 2012)}
+    assert got == early | {(2013, 2011, 1, 100.0), (2014, 2011, 1, 100.0)}
+    assert trend_as_reported(spark.createDataFrame([], CATALOG)).count() == 0
+
+
+def test_people_profiles(spark):
+    # Made-up names and genres.
+    rows = [
+        record(1, "2010", 2010, "Ana Bo", "Ana Bo, Cy Di ,Cy Di,,", "Dramas,Comedies"),
+        record(2, "2012", 2012, None, "Cy Di,Ana Bo,Ed Fa", "Comedies, Comedies"),
+        record(3, None, 2012, "Gi Ha", "", None),
+        record(4, "2015", 2015, "Ed Fa,ed fa", None, ","),
+    ]
+    got = people_profiles(current_catalog(spark.createDataFrame(rows, CATALOG))).collect()
+    assert {tuple(r) for r in got} == {
+        ("Ana Bo", 1, 2, 2010, 2012, "Comedies", "Cy Di", 2), ("Cy Di", 0, 2, 2010, 2012, "Comedies", "Ana Bo", 2),
+        ("Ed Fa", 1, 1, 2012, 2015, "", "Ana Bo", 1), ("ed fa", 1, 0, 2015, 2015, "", "Ed Fa", 1),
+        ("Gi Ha", 1, 0, None, None, None, None, 0),
+    }
+    assert people_profiles(current_catalog(spark.createDataFrame([], CATALOG))).count() == 0
