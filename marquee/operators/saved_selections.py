@@ -35,19 +35,22 @@ from marquee.operators.summaries import _with_share_and_label, with_shares
 #: Parts that titles with equal filter values are dealt into when they meet the selections.
 SALTS = 32
 
+#: Upper end of a year range that has none.
+LAST_YEAR = 2**31 - 1
+
 CELL_KEYS = ("type", "country_primary", "rating", "catalog_year")
 _FIELDS = (("type", "type", 4), ("country", "country_primary", 2), ("rating", "rating", 1))
 _SETTINGS = ("search_term", "sort_by", "sort_desc")
 
 
-def resolve_selections(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
+def resolve_selections(saved: DataFrame, cat: DataFrame | None, floor: int = DEFAULT_FLOOR) -> DataFrame:
     """Saved selections as join keys: the pattern of set fields, their values and the year range.
 
     Open year ends take the default bounds of ``cat`` (the catalog, or any aggregate of it
-    with a ``catalog_year`` column), as one scalar subquery. Also carries the
-    search and sort settings and whether the search term is a valid pattern.
+    with a ``catalog_year`` column), as one scalar subquery; without ``cat`` they begin at
+    ``floor`` and have no upper end. Also carries the search and sort settings and whether the search term is a valid pattern.
     """
-    default_lo, default_hi = default_range(cat, floor)
+    default_lo, default_hi = default_range(cat, floor) if cat is not None else (F.lit(floor), F.lit(LAST_YEAR))
     mask = sum(F.when(F.col(f).isNotNull(), F.lit(bit)).otherwise(F.lit(0)) for f, _, bit in _FIELDS)
     return saved.select(
         F.col("filter_id"),
@@ -318,7 +321,7 @@ def invalid_search_selections(saved: DataFrame) -> DataFrame:
     ).select("filter_id", "search_term")
 
 
-def _searched(selections: DataFrame, cat: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def searched_titles(selections: DataFrame, cat: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """``columns`` of each title once for every selection (see ``resolve_selections``) that keeps and finds it."""
     wanted = [*dict.fromkeys([*CELL_KEYS, *(c for c in SEARCHED if c in cat.columns), *columns])]
     found = search_match(cat.columns, F.col("_of_search_term"))
@@ -335,7 +338,7 @@ def search_listing(saved: DataFrame, cat: DataFrame, floor: int = DEFAULT_FLOOR)
     """
     listed = [(src, dst) for src, dst in LISTING if src in cat.columns]
     names, sources = [dst for _, dst in listed], [src for src, _ in listed]
-    listing = lambda selections: _searched(selections, cat, sources).select(
+    listing = lambda selections: searched_titles(selections, cat, sources).select(
         "filter_id", *(F.col(src).alias(dst) for src, dst in listed), *_SETTINGS
     )
     by, desc = F.col("sort_by"), F.col("sort_desc")
@@ -369,7 +372,7 @@ def search_match_counts_by_filter(
     Pass the ``search_listing`` result as ``listing`` when it is computed anyway: the counts
     then read its shuffle instead of searching the catalog again.
     """
-    rows = listing if listing is not None else _searched(resolve_selections(saved, cat, floor), cat)
+    rows = listing if listing is not None else searched_titles(resolve_selections(saved, cat, floor), cat)
     counts = rows.groupBy("filter_id").agg(F.count(F.lit(1)).alias("titles"))
     valid = saved.where(
         F.col("search_term").isNull() | is_valid_pattern(F.col("search_term"))

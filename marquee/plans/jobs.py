@@ -31,7 +31,7 @@ from marquee.plans import dashboard
 from marquee.plans.paths import job_folder
 from marquee.sources import csv_files
 from marquee.sources.tables import read_cleaned_catalog, read_table
-from marquee.streaming import ingest, merging, running_counts
+from marquee.streaming import alerts, ingest, merging, running_counts
 
 log = logging.getLogger(__name__)
 
@@ -356,11 +356,15 @@ def search_match_counts_by_filter(spark: SparkSession, data_dir: str) -> DataFra
     return saved_selections.search_match_counts_by_filter(_saved(spark, data_dir), _cat(spark, data_dir))
 
 
+def _report_invalid_terms(saved: DataFrame) -> None:
+    for row in saved_selections.invalid_search_selections(saved).toLocalIterator():
+        log.warning("saved selection %s has an invalid search pattern %r", row.filter_id, row.search_term)
+
+
 def search_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved selection's searched, sorted listing; logs selections with invalid terms."""
     saved = _saved(spark, data_dir)
-    for row in saved_selections.invalid_search_selections(saved).collect():
-        log.warning("saved selection %s has an invalid search pattern %r", row.filter_id, row.search_term)
+    _report_invalid_terms(saved)
     return saved_selections.search_listing(saved, _cat(spark, data_dir))
 
 
@@ -437,6 +441,14 @@ def genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_counts.latest_counts(spark, f"{kept}/table", ["genre"])
 
 
+def selection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match raw records new since the last run with the saved selections and return all alerts; logs invalid terms."""
+    kept, saved = job_folder(spark, "selection_alerts", data_dir), _saved(spark, data_dir)
+    _report_invalid_terms(saved)
+    alerts.watch_selections(spark, _stream_source(data_dir, "catalog_raw"), saved, kept).awaitTermination()
+    return alerts.selection_alerts(spark, kept)
+
+
 # Whole dashboards -----------------------------------------------------------------------
 
 def open_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

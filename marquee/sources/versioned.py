@@ -17,13 +17,16 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by the columns ``order``; null is a key like any other."""
-    newest_first = Window.partitionBy(*keys).orderBy(*(F.col(c).desc_nulls_last() for c in order))
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The last row of each key by the columns ``order``; null is a key like any other.
+
+    An entry of ``order`` may also be a sort expression, by which the row to keep comes first.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(*(F.col(c).desc_nulls_last() if isinstance(c, str) else c for c in order))
     return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
 
 
@@ -51,7 +54,7 @@ class VersionedTables:
     def read_parts(self, parts: Sequence[Sequence]) -> DataFrame:
         return self.spark.read.parquet(*(f"{self.folder}/parts/{name}" for name, _ in parts))
 
-    def read(self, table: str, keys: Sequence[str], order: Sequence[str], version: int | None = None) -> DataFrame | None:
+    def read(self, table: str, keys: Sequence[str], order: Sequence[str | Column], version: int | None = None) -> DataFrame | None:
         """The latest row of every key of ``table``; ``None`` if it has no parts."""
         parts = self.parts(table, version)
         if not parts:
@@ -65,7 +68,7 @@ class VersionedTables:
         rows.write.parquet(f"{self.folder}/parts/{name}")
         return [name, self.spark.read.parquet(f"{self.folder}/parts/{name}").count()]
 
-    def merged(self, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[list]:
+    def merged(self, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> list[list]:
         """The parts of ``table`` once ``rows`` have replaced earlier ones of their keys, ready to be published.
 
         A row that is older by ``order`` than the stored one of its key changes nothing, so
