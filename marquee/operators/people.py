@@ -26,14 +26,15 @@ def people_profiles(titles: DataFrame) -> DataFrame:
     whoever is named on most of them too; ties go to the lowest by code point. Names are
     compared exactly, once stripped. Titles must be unique by ``show_id``.
 
-    Each person of a title yields one cell for themselves and one per genre and partner. Cells
-    are added up before anything is gathered by person, so prolific people make no large group.
+    Each person of a title yields one cell for themselves and one per genre and partner; two
+    partners share a cell until it is counted. Cells are added up before anything is gathered
+    by person, so prolific people make no large group.
     """
     named = titles.select("catalog_year", _names("director").alias("directors"), _names("cast_members").alias("actors"), _pieces("listed_in").alias("genres"))
     named = named.withColumn("people", F.array_union("directors", "actors"))
     each = named.select("*", F.explode("people").alias("person"))
     cell = lambda kind: lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
-    partners = F.filter("people", lambda other: other != F.col("person"))
+    partners = F.filter("people", lambda other: other > F.col("person"))
     cells = F.concat(
         F.array(cell("title")(F.lit(None).cast("string"))), F.transform("genres", cell("genre")), F.transform(partners, cell("partner"))
     )
@@ -44,6 +45,10 @@ def people_profiles(titles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count_if("directs").alias("directed"), F.count_if("acts").alias("acted"),
         F.min("catalog_year").alias("first_year"), F.max("catalog_year").alias("last_year"),
     )
+    both = F.array(F.struct("person", "value"), F.when(F.col("kind") == "partner", F.struct(F.col("value").alias("person"), F.col("person").alias("value"))))
+    counts = counts.withColumn("end", F.explode(F.array_compact(both))).select(
+        "end.person", "end.value", "kind", "n", "directed", "acted", "first_year", "last_year"
+    )
     own = lambda column: F.max(F.when(F.col("kind") == "title", F.col(column))).alias(column)
     most = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct((-F.col("n")).alias("n"), "value")))
     profiles = counts.groupBy("person").agg(
