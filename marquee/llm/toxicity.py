@@ -228,6 +228,9 @@ def learn_shapes(sample: list[tuple[str, int]], letters: list, cover: int = 4) -
 
     def count(shape: str) -> float:
         """How much a shape counts in toxic documents, or 0 if that may be chance."""
+        most = sum(len(places[word]) for word in members[shape])
+        if most < max(spoiled[shape], -doubt / np.log(share)):  # too few, however they count
+            return 0.0
         found: Counter[int] = Counter()
         for word in members[shape]:
             found.update(places[word])
