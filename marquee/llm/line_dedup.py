@@ -15,6 +15,8 @@ from marquee.plans.paths import run_folder
 RARITY_SLOTS = 1 << 16
 #: Numbers spread over the 32-bit tokens; similar sets mostly have the same token nearest to each.
 LANDMARKS = (0, -1, 0x2AAAAAAA, -0x2AAAAAAA)
+#: About how many near copies are compared at once with as many others.
+BLOCK = 256
 
 
 def _words(line: Column) -> Column:
@@ -128,8 +130,8 @@ def _with_a_match(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     return found.union(_verified(rest, sets, similarity)).distinct()
 
 
-def _like_the_first(sets: DataFrame, similarity: float) -> DataFrame:
-    """Keys of sets that match the earliest set of a group of sets with a token in common.
+def _near_firsts(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(apart, a, b)`` of a set and the earliest set of a group with tokens in common, if they may match.
 
     A set joins one group for each of ``LANDMARKS``: that of its tokens nearest to this and to the
     next landmark, which similar sets mostly share and others hardly ever. Groups are split in eight by different bits of the key, so
@@ -145,7 +147,7 @@ def _like_the_first(sets: DataFrame, similarity: float) -> DataFrame:
     each = sets.select(*known, *nearest).select(*known, F.explode(F.array(*groups)).alias("group"))
     first = each.groupBy("group").agg(F.min(F.struct(*known)).alias("first")).select("group", "first.*")
     pairs = _side(each, "a", "group").join(_side(first, "b", "group"), "group").where(_may_match(similarity))
-    return _with_a_match(pairs.select(_apart().alias("apart"), F.col("key_a").alias("a"), F.col("key_b").alias("b")), sets, similarity)
+    return pairs.select(_apart().alias("apart"), F.col("key_a").alias("a"), F.col("key_b").alias("b"))
 
 
 def _like_any_earlier(sets: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
@@ -172,27 +174,90 @@ def _prefix(similarity: float) -> Column:
     return F.slice("tokens", F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1)
 
 
-def _linked(sets: DataFrame, similarity: float) -> DataFrame:
-    """``(key, group, other, n, later)``: the lines that match each set, summed by their ``group``.
+def _families(sets: DataFrame, similarity: float) -> DataFrame:
+    """``(key, centre, away, fits, block)`` for sets that seem to be near copies of one another.
 
-    Sets that share a rare token are first compared by size and parities. Only those with a
-    possible partner then meet again with all their tokens, and each pair counts where its
-    first shared token is. Pairs are added up where they are found and never stored.
+    ``away`` is in how many tokens a set differs from the ``centre`` of its family, and ``fits``
+    whether that makes the two match. Large families are split into blocks of about ``BLOCK``
+    sets. A family only saves work: what matches is decided elsewhere, for each pair.
     """
-    known = ["doc_id", "line", "key", "n", "odd0", "odd1"]
-    each = sets.select(*known, F.posexplode(_prefix(similarity)).alias("i", "token"))
-    pairs = _side(each, "a", "token").join(_side(each, "b", "token"), "token").where(_may_match(similarity))
-    hopeful = pairs.select("token", F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
-    full = hopeful.join(sets.select(*known, "copies", "group", "tokens"), "key")
-    pairs = _side(full, "a", "token").join(_side(full, "b", "token"), "token").where(_may_match(similarity))
-    enough = lambda s: F.size(s) * (1 + similarity) + 1e-9 >= similarity * (F.col("n_a") + F.col("n_b"))
-    here = F.exists(F.array(F.array_intersect("tokens_a", "tokens_b")), lambda s: enough(s) & (F.get(s, F.lit(0)) == F.col("token")))
-    end = lambda x, y, later: F.struct(
-        F.col(f"key_{x}").alias("key"), F.col(f"group_{x}").alias("group"), F.col(f"group_{y}").alias("other"),
-        F.col(f"copies_{y}").alias("n"), F.lit(later).alias("later"),
+    closest = _near_firsts(sets, similarity).groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best"))
+    found = connected_components(closest.select("a", "best.b")).select(F.col("node").alias("key"), F.col("root").alias("centre"))
+    sizes = found.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    centres = sizes.join(sets.select(F.col("key").alias("centre"), F.col("tokens").alias("middle")), "centre")
+    members = found.join(sets.select("key", "tokens"), "key").join(centres, "centre")
+    total = F.size("tokens") + F.size("middle")
+    away = total - 2 * F.size(F.array_intersect("tokens", "middle"))
+    block = F.xxhash64("centre", F.pmod(F.xxhash64("key"), "parts"))
+    return members.select("key", "centre", away.alias("away"), _alike(away, total, similarity).alias("fits"), block.alias("block"))
+
+
+def _alike(away: Column, total: Column, similarity: float) -> Column:
+    """Whether two sets of ``total`` tokens, ``away`` of them in one set only, are similar enough."""
+    return away * (1 + similarity) <= (1 - similarity) * total + 1e-9
+
+
+def _blocks_to_compare(sets: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of blocks, both ways round, that may hold matching sets.
+
+    Sets outside all families are blocks of one, named by their key. Two matching sets share one
+    of their rarest tokens. Blocks that share one are compared by their sizes, by the places of
+    the token, and by the parities that are the same throughout each block.
+    """
+    rare = lambda df, *more: df.select("key", "n", "odd0", "odd1", *more, F.posexplode(_prefix(similarity)).alias("i", "token"))
+    alone = rare(sets.join(families, "key", "left_anti")).select(
+        "token", F.col("key").alias("block"), F.col("i").alias("before"), (F.col("n") - F.col("i")).alias("after"),
+        F.col("n").alias("low"), F.col("n").alias("high"), F.lit(False).alias("many"),
+        *(c for h in (0, 1) for c in (F.col(f"odd{h}"), F.lit(-1).cast("bigint").alias(f"fixed{h}"))),
+    )
+    fixed = lambda h: F.bitwise_not(F.bit_or(f"odd{h}").bitwiseXOR(F.bit_and(f"odd{h}"))).alias(f"fixed{h}")
+    shared = rare(sets.join(families.select("key", "block"), "key"), "block").groupBy("token", "block").agg(
+        F.max("i").alias("before"), F.max(F.col("n") - F.col("i")).alias("after"), F.min("n").alias("low"), F.max("n").alias("high"),
+        F.lit(True).alias("many"), *(c for h in (0, 1) for c in (F.bit_and(f"odd{h}").alias(f"odd{h}"), fixed(h))),
     )
-    ends = pairs.where(here).select(F.explode(F.array(end("a", "b", True), end("b", "a", False))).alias("end")).select("end.*")
-    return ends.groupBy("key", "group", "other").agg(F.sum("n").alias("n"), F.max("later").alias("later"))
+    each = alone.union(shared.select(*alone.columns))
+    differ = lambda h: F.col(f"odd{h}_a").bitwiseXOR(F.col(f"odd{h}_b")).bitwiseAND(F.col(f"fixed{h}_a")).bitwiseAND(F.col(f"fixed{h}_b"))
+    close = _alike(F.bit_count(differ(0)) + F.bit_count(differ(1)), F.col("high_a") + F.col("high_b"), similarity)
+    fits = (F.col("high_a") + 1e-9 >= similarity * F.col("low_b")) & (F.col("high_b") + 1e-9 >= similarity * F.col("low_a"))
+    most = F.least("before_a", "before_b") + F.least("after_a", "after_b")
+    enough = most * (1 + similarity) + 1e-9 >= similarity * (F.col("low_a") + F.col("low_b"))
+    once = (F.col("block_a") < F.col("block_b")) | ((F.col("block_a") == F.col("block_b")) & F.col("many_a"))
+    pairs = _side(each, "a", "token").join(_side(each, "b", "token"), "token").where(once & fits & enough & close)
+    pairs = pairs.select(F.col("block_a").alias("a"), F.col("block_b").alias("b")).distinct().checkpoint()
+    return pairs.union(pairs.where("a <> b").select("b", "a"))
+
+
+def _linked(sets: DataFrame, families: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """``(key, group, n, later, others)``: how many lines match each set, and the other groups they are in.
+
+    Whole blocks meet in one row, so a family of near copies makes far fewer rows than pairs.
+    Two members of a family that are both close to its centre match without a look at their tokens.
+    """
+    pairs = _blocks_to_compare(sets, families, similarity)
+    wanted = pairs.select(F.col("a").alias("block")).distinct()
+    near = families.select("key", "block", "centre", "away").join(wanted, "block", "left_semi")
+    alone = wanted.join(families, "block", "left_anti").select(F.col("block").alias("key"), "block", F.col("block").alias("centre"), F.lit(0).alias("away"))
+    members = near.union(alone).join(sets, "key").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    member = F.struct("key", "group", "copies", "n", "odd0", "odd1", "centre", "away", F.struct("doc_id", "line", "key").alias("place"), "tokens")
+    blocks = members.groupBy("block").agg(F.collect_list(member).alias("sets")).checkpoint()
+    for side in "ab":
+        pairs = pairs.join(blocks.select(F.col("block").alias(side), F.col("sets").alias(f"sets_{side}")), side)
+
+    def match(x: Column, y: Column) -> Column:
+        total = x["n"] + y["n"]
+        apart = sum(F.bit_count(x[f"odd{h}"].bitwiseXOR(y[f"odd{h}"])) for h in (0, 1))
+        near = (x["centre"] == y["centre"]) & _alike(x["away"] + y["away"], total, similarity)
+        exact = _alike(total - 2 * F.size(F.array_intersect(x["tokens"], y["tokens"])), total, similarity)
+        return (x["key"] != y["key"]) & _alike(apart, total, similarity) & (near | exact)
+
+    partners = F.transform("sets_a", lambda x: F.struct(x.alias("own"), F.filter("sets_b", lambda y: match(x, y)).alias("found")))
+    ends = F.transform(F.filter(partners, lambda p: F.size(p["found"]) > 0), lambda p: F.struct(
+        p["own"]["key"].alias("key"), p["own"]["group"].alias("group"),
+        F.aggregate(p["found"], F.lit(0).cast("bigint"), lambda n, y: n + y["copies"]).alias("n"),
+        F.exists(p["found"], lambda y: y["place"] < p["own"]["place"]).alias("later"),
+        F.array_distinct(F.filter(F.transform(p["found"], lambda y: y["group"]), lambda g: g != p["own"]["group"])).alias("others"),
+    ))
+    return pairs.select(F.explode(ends).alias("end")).select("end.*")
 
 
 def line_links(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -203,22 +268,24 @@ def line_links(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     that links lead to, so one line that all documents have puts them in one class. ``lines``
     are the numbers of the lines that repeat an earlier one. Rows without an id are not compared.
 
-    Documents are first grouped by their equal lines. Links of similar lines are then added up
-    by group, so that classes need no list of all pairs.
+    Documents are first grouped by their equal lines, and by lines that match the centre of a
+    family of near copies. Only links that lead out of these groups are then kept for the classes.
     """
     spark, stored = documents.sparkSession, run_folder(documents.sparkSession, "lines")
     named = documents.where(F.col("doc_id").isNotNull())
-    _line_sets(named).write.parquet(f"{stored}/sets")
-    sets = spark.read.parquet(f"{stored}/sets").where(F.col("n") > 0)
+    sets = _stored_sets(named, stored)
     _lines(named).where(F.col("text").rlike(r"\S")).select("doc_id", "line", "key").write.parquet(f"{stored}/places")
     places = spark.read.parquet(f"{stored}/places")
-    firsts = sets.where("copies > 1").select("key", F.col("doc_id").alias("first"))
-    groups = connected_components(places.join(firsts, "key").select("doc_id", "first").distinct())
+    _families(sets, similarity).write.parquet(f"{stored}/families")
+    families = spark.read.parquet(f"{stored}/families")
+    firsts = sets.select("key", F.col("doc_id").alias("first"))
+    equal = places.join(sets.where("copies > 1").select("key", F.col("doc_id").alias("first")), "key").select("doc_id", "first")
+    near = families.where("fits").join(sets.select("key", "doc_id"), "key").join(firsts.withColumnRenamed("key", "centre"), "centre")
+    groups = connected_components(equal.union(near.select("doc_id", "first")).distinct())
     groups = groups.select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
-    group = F.coalesce("group", "doc_id").alias("group")
-    _linked(sets.join(groups, "doc_id", "left").select(*sets.columns, group), similarity).write.parquet(f"{stored}/links")
+    _linked(sets, families, groups, similarity).write.parquet(f"{stored}/links")
     links = spark.read.parquet(f"{stored}/links")
-    classes = connected_components(links.where(F.col("group") != F.col("other")).select("group", "other").distinct())
+    classes = connected_components(links.select("group", F.explode("others").alias("other")).distinct())
     near = links.groupBy("key").agg(F.sum("n").alias("near"), F.max("later").alias("later"))
     judged = sets.select("key", "copies", F.struct("doc_id", "line").alias("first")).join(near, "key", "left")
     gone = F.coalesce("later", F.lit(False)) | (F.struct("doc_id", "line") != F.col("first"))
@@ -226,7 +293,8 @@ def line_links(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         F.sum(F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"),
         F.sort_array(F.collect_set(F.when(gone, F.col("line")))).alias("lines"),
     )
-    found = documents.select("doc_id").join(counted, "doc_id", "left").join(groups, "doc_id", "left").withColumn("group", group)
+    found = documents.select("doc_id").join(counted, "doc_id", "left").join(groups, "doc_id", "left")
+    found = found.withColumn("group", F.coalesce("group", "doc_id"))
     found = found.join(classes.select(F.col("node").alias("group"), F.col("root").alias("class_id")), "group", "left")
     return found.select(
         "doc_id", F.coalesce("class_id", "group").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
@@ -245,7 +313,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     spark, stored = documents.sparkSession, run_folder(documents.sparkSession, "lines")
     sets = _stored_sets(documents, stored)
-    _like_the_first(sets, similarity).write.parquet(f"{stored}/settled")
+    _with_a_match(_near_firsts(sets, similarity), sets, similarity).write.parquet(f"{stored}/settled")
     settled = spark.read.parquet(f"{stored}/settled")
     later = settled.union(_like_any_earlier(sets, settled, similarity)).withColumn("later", F.lit(True))
     judged = sets.select("key", F.struct("doc_id", "line").alias("first")).join(later, "key", "left")
