@@ -17,6 +17,8 @@ RARITY_SLOTS = 1 << 16
 LANDMARKS = (0, -1, 0x2AAAAAAA, -0x2AAAAAAA)
 #: About how many near copies are compared at once with as many others.
 BLOCK = 256
+#: Kinds of things to compare. Two meet if both are blocks, or if their numbers add up to 1 at most.
+OTHER, MEMBER, WHOLE_BLOCK = 0, 1, 2
 
 
 def _words(line: Column) -> Column:
@@ -90,53 +92,14 @@ def _side(df: DataFrame, side: str, *shared: str) -> DataFrame:
     return df.select(*(F.col(c) if c in shared else F.col(c).alias(f"{c}_{side}") for c in df.columns))
 
 
-def _may_match(similarity: float) -> Column:
-    """Whether set ``b`` comes before set ``a`` and their sizes and parities allow ``similarity``.
-
-    Every parity in which two sets differ takes a token that only one of them has, and similar
-    sets have few of these.
-    """
-    sizes = F.abs("n_a") + F.abs("n_b")
-    fits = F.least(F.abs("n_a"), F.abs("n_b")) + 1e-9 >= similarity * F.greatest(F.abs("n_a"), F.abs("n_b"))
-    close = _apart() * (1 + similarity) <= (1 - similarity) * sizes + 1e-9
-    earlier = F.struct("doc_id_b", "line_b", "key_b") < F.struct("doc_id_a", "line_a", "key_a")
-    return fits & close & earlier
-
-
-def _apart() -> Column:
-    """In how many parities the token sets of a pair differ."""
-    return sum(F.bit_count(F.col(f"odd{h}_a").bitwiseXOR(F.col(f"odd{h}_b"))) for h in (0, 1))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The keys ``a`` of pairs ``(a, b)`` whose token sets have a Jaccard similarity of ``similarity``."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    alike = shared * (1 + similarity) + 1e-9 >= similarity * (F.size("tokens_a") + F.size("tokens_b"))
-    return pairs.where(alike).select(F.col("a").alias("key")).distinct()
-
-
-def _with_a_match(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The keys ``a`` of pairs ``(apart, a, b)`` of which at least one is similar enough.
-
-    For each key the pair that differs in fewest parities is tried first, which settles nearly
-    all of them. So tokens are fetched for all of its pairs only where that one fails.
-    """
-    pairs = pairs.distinct().checkpoint()
-    best = pairs.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best")).select("a", "best.b")
-    found = _verified(best, sets, similarity).checkpoint()
-    rest = pairs.select("a", "b").join(found.select(F.col("key").alias("a")), "a", "left_anti")
-    return found.union(_verified(rest, sets, similarity)).distinct()
-
-
 def _near_firsts(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(apart, a, b)`` of a set and the earliest set of a group with tokens in common, if they may match.
+    """Pairs ``(apart, a, b)`` of a set and the earliest set of a group with tokens in common, if they seem to match.
 
     A set joins one group for each of ``LANDMARKS``: that of its tokens nearest to this and to the
-    next landmark, which similar sets mostly share and others hardly ever. Groups are split in eight by different bits of the key, so
-    no group is hot and a set meets different first sets. This settles nearly all lines of a
-    large group of near copies by a few comparisons each, without pairing them with one another.
+    next landmark, which similar sets mostly share and others hardly ever. Groups are split in eight
+    by different bits of the key, so no group is hot and a set meets different first sets. ``apart``
+    is the number of parities in which two sets differ. Each takes a token that only one of them
+    has, and similar sets have few of these.
     """
     known = ["doc_id", "line", "key", "n", "odd0", "odd1"]
     nearest = [F.array_min(F.transform("tokens", lambda t, x=x: t.bitwiseXOR(F.lit(x)))).alias(f"near{i}") for i, x in enumerate(LANDMARKS)]
@@ -146,26 +109,10 @@ def _near_firsts(sets: DataFrame, similarity: float) -> DataFrame:
         groups.append(F.xxhash64(F.lit(i), f"near{i}", f"near{(i + 1) % len(LANDMARKS)}", part))
     each = sets.select(*known, *nearest).select(*known, F.explode(F.array(*groups)).alias("group"))
     first = each.groupBy("group").agg(F.min(F.struct(*known)).alias("first")).select("group", "first.*")
-    pairs = _side(each, "a", "group").join(_side(first, "b", "group"), "group").where(_may_match(similarity))
-    return pairs.select(_apart().alias("apart"), F.col("key_a").alias("a"), F.col("key_b").alias("b"))
-
-
-def _like_any_earlier(sets: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
-    """Keys of the sets, other than ``settled`` ones, that match any earlier set.
-
-    Two similar sets share one of their rarest tokens, and the places of the shared token must
-    leave enough to share. Settled sets are compared with, but ask no more themselves; they
-    carry their size as a negative number, so that both sides of the join are the same rows.
-    """
-    rare = sets.select("doc_id", "line", "key", "n", "odd0", "odd1", _prefix(similarity).alias("rare"))
-    rare = rare.join(settled.withColumn("settled", F.lit(True)), "key", "left")
-    n = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n")).alias("n")
-    each = rare.select("doc_id", "line", "key", n, "odd0", "odd1", F.posexplode("rare").alias("i", "token"))
-    most = F.least("i_a", "i_b") + F.least(F.abs("n_a") - F.col("i_a"), F.abs("n_b") - F.col("i_b"))
-    enough = most * (1 + similarity) + 1e-9 >= similarity * (F.abs("n_a") + F.abs("n_b"))
-    asks = F.col("n_a") + F.abs("n_b") > F.abs("n_b")
-    pairs = _side(each, "a", "token").join(_side(each, "b", "token"), "token").where(asks & _may_match(similarity) & enough)
-    return _with_a_match(pairs.select(_apart().alias("apart"), F.col("key_a").alias("a"), F.col("key_b").alias("b")), sets, similarity)
+    apart = sum(F.bit_count(F.col(f"odd{h}_a").bitwiseXOR(F.col(f"odd{h}_b"))) for h in (0, 1))
+    seem = (F.col("key_a") != F.col("key_b")) & _alike(apart, F.col("n_a") + F.col("n_b"), similarity)
+    pairs = _side(each, "a", "group").join(_side(first, "b", "group"), "group").where(seem)
+    return pairs.select(apart.alias("apart"), F.col("key_a").alias("a"), F.col("key_b").alias("b"))
 
 
 def _prefix(similarity: float) -> Column:
@@ -198,22 +145,24 @@ def _alike(away: Column, total: Column, similarity: float) -> Column:
 
 
 def _blocks_to_compare(sets: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of blocks, both ways round, that may hold matching sets.
+    """Pairs ``(a, b)`` of blocks or single sets, both ways round, that may match.
 
-    Sets outside all families are blocks of one, named by their key. Two matching sets share one
-    of their rarest tokens. Blocks that share one are compared by their sizes, by the places of
-    the token, and by the parities that are the same throughout each block.
+    Two matching sets share one of their rarest tokens. Those that share one are compared by their
+    sizes, by the places of the token, and by their parities. Members of families meet other
+    sets one by one, named by their key, but one another only as blocks, whose parities count where
+    they are the same throughout the block.
     """
     rare = lambda df, *more: df.select("key", "n", "odd0", "odd1", *more, F.posexplode(_prefix(similarity)).alias("i", "token"))
-    alone = rare(sets.join(families, "key", "left_anti")).select(
+    inside = families.select("key", F.lit(MEMBER).alias("kind"))
+    alone = rare(sets.join(inside, "key", "left"), F.coalesce("kind", F.lit(OTHER)).alias("kind")).select(
         "token", F.col("key").alias("block"), F.col("i").alias("before"), (F.col("n") - F.col("i")).alias("after"),
-        F.col("n").alias("low"), F.col("n").alias("high"), F.lit(False).alias("many"),
+        F.col("n").alias("low"), F.col("n").alias("high"), "kind",
         *(c for h in (0, 1) for c in (F.col(f"odd{h}"), F.lit(-1).cast("bigint").alias(f"fixed{h}"))),
     )
     fixed = lambda h: F.bitwise_not(F.bit_or(f"odd{h}").bitwiseXOR(F.bit_and(f"odd{h}"))).alias(f"fixed{h}")
     shared = rare(sets.join(families.select("key", "block"), "key"), "block").groupBy("token", "block").agg(
         F.max("i").alias("before"), F.max(F.col("n") - F.col("i")).alias("after"), F.min("n").alias("low"), F.max("n").alias("high"),
-        F.lit(True).alias("many"), *(c for h in (0, 1) for c in (F.bit_and(f"odd{h}").alias(f"odd{h}"), fixed(h))),
+        F.lit(WHOLE_BLOCK).alias("kind"), *(c for h in (0, 1) for c in (F.bit_and(f"odd{h}").alias(f"odd{h}"), fixed(h))),
     )
     each = alone.union(shared.select(*alone.columns))
     differ = lambda h: F.col(f"odd{h}_a").bitwiseXOR(F.col(f"odd{h}_b")).bitwiseAND(F.col(f"fixed{h}_a")).bitwiseAND(F.col(f"fixed{h}_b"))
@@ -221,15 +170,17 @@ def _blocks_to_compare(sets: DataFrame, families: DataFrame, similarity: float)
     fits = (F.col("high_a") + 1e-9 >= similarity * F.col("low_b")) & (F.col("high_b") + 1e-9 >= similarity * F.col("low_a"))
     most = F.least("before_a", "before_b") + F.least("after_a", "after_b")
     enough = most * (1 + similarity) + 1e-9 >= similarity * (F.col("low_a") + F.col("low_b"))
-    once = (F.col("block_a") < F.col("block_b")) | ((F.col("block_a") == F.col("block_b")) & F.col("many_a"))
+    blocks = (F.col("kind_a") == WHOLE_BLOCK) & (F.col("kind_b") == WHOLE_BLOCK) & (F.col("block_a") <= F.col("block_b"))
+    once = blocks | ((F.col("kind_a") + F.col("kind_b") <= OTHER + MEMBER) & (F.col("block_a") < F.col("block_b")))
     pairs = _side(each, "a", "token").join(_side(each, "b", "token"), "token").where(once & fits & enough & close)
     pairs = pairs.select(F.col("block_a").alias("a"), F.col("block_b").alias("b")).distinct().checkpoint()
     return pairs.union(pairs.where("a <> b").select("b", "a"))
 
 
-def _linked(sets: DataFrame, families: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+def _linked(sets: DataFrame, families: DataFrame, similarity: float, groups: DataFrame | None = None) -> DataFrame:
     """``(key, group, n, later, others)``: how many lines match each set, and the other groups they are in.
 
+    ``groups`` gives the ``group`` of documents; without it all are in one.
     Whole blocks meet in one row, so a family of near copies makes far fewer rows than pairs.
     Two members of a family that are both close to its centre match without a look at their tokens.
     """
@@ -237,7 +188,11 @@ def _linked(sets: DataFrame, families: DataFrame, groups: DataFrame, similarity:
     wanted = pairs.select(F.col("a").alias("block")).distinct()
     near = families.select("key", "block", "centre", "away").join(wanted, "block", "left_semi")
     alone = wanted.join(families, "block", "left_anti").select(F.col("block").alias("key"), "block", F.col("block").alias("centre"), F.lit(0).alias("away"))
-    members = near.union(alone).join(sets, "key").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    members = near.union(alone).join(sets, "key")
+    if groups is None:
+        members = members.withColumn("group", F.lit(0).cast("bigint"))
+    else:
+        members = members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     member = F.struct("key", "group", "copies", "n", "odd0", "odd1", "centre", "away", F.struct("doc_id", "line", "key").alias("place"), "tokens")
     blocks = members.groupBy("block").agg(F.collect_list(member).alias("sets")).checkpoint()
     for side in "ab":
@@ -283,7 +238,7 @@ def line_links(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     near = families.where("fits").join(sets.select("key", "doc_id"), "key").join(firsts.withColumnRenamed("key", "centre"), "centre")
     groups = connected_components(equal.union(near.select("doc_id", "first")).distinct())
     groups = groups.select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
-    _linked(sets, families, groups, similarity).write.parquet(f"{stored}/links")
+    _linked(sets, families, similarity, groups).write.parquet(f"{stored}/links")
     links = spark.read.parquet(f"{stored}/links")
     classes = connected_components(links.select("group", F.explode("others").alias("other")).distinct())
     near = links.groupBy("key").agg(F.sum("n").alias("near"), F.max("later").alias("later"))
@@ -313,9 +268,8 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     spark, stored = documents.sparkSession, run_folder(documents.sparkSession, "lines")
     sets = _stored_sets(documents, stored)
-    _with_a_match(_near_firsts(sets, similarity), sets, similarity).write.parquet(f"{stored}/settled")
-    settled = spark.read.parquet(f"{stored}/settled")
-    later = settled.union(_like_any_earlier(sets, settled, similarity)).withColumn("later", F.lit(True))
+    _families(sets, similarity).write.parquet(f"{stored}/families")
+    later = _linked(sets, spark.read.parquet(f"{stored}/families"), similarity).where("later").select("key", "later").distinct()
     judged = sets.select("key", F.struct("doc_id", "line").alias("first")).join(later, "key", "left")
     repeats = _lines(documents).select("doc_id", "line", "key").join(judged, "key")
     repeats = repeats.where(F.col("later") | (F.struct("doc_id", "line") != F.col("first")))

@@ -152,7 +152,9 @@ def test_repeated_lines_equal_brute_force(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_line_links_equal_brute_force(spark):
+def test_line_links_equal_brute_force(spark, monkeypatch):
+    """Among the made-up lines are a family of near copies, in several blocks, and one that many documents have."""
+    monkeypatch.setattr("marquee.llm.line_dedup.BLOCK", 7)
     draw = random.Random(6)
     words = [f"w{i}" for i in range(80)]
     bases = [[draw.choice(words) for _ in range(draw.randint(1, 30))] for _ in range(50)]
@@ -164,6 +166,10 @@ def test_line_links_equal_brute_force(spark):
                 line[draw.randrange(len(line))] = draw.choice(words)
         rows.append((i, "\n".join(map(" ".join, own)), 1, "l", "c"))
     rows += [(50, None, None, None, None), (51, "\n only here", 0, "l", "c")]
+    family = [f"f{i}" for i in range(40)]
+    for i in range(60, 100):
+        line = [w if draw.random() > 0.08 else f"own{draw.randrange(99)}" for w in family]
+        rows.append((i, " ".join(line) + "\nshared by many" * (i % 2), 1, "l", "c"))
     lines = [(r[0], set(line.split())) for r in rows for line in (r[1] or "").split("\n") if line.strip()]
     links = [(a, b) for i, (a, s) in enumerate(lines) for j, (b, t) in enumerate(lines) if i != j and len(s & t) >= 0.8 * len(s | t)]
     classes = groups([r[0] for r in rows], lambda a, b: (a, b) in links)
