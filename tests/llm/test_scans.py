@@ -42,6 +42,8 @@ def test_secret_spans_and_ownership(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     got = secret_report(docs).collect()
     assert sorted(((r.doc_id, r.spans) for r in got), key=str) == sorted(((r[0], spans(r[1] or "")) for r in rows), key=str)
+    counted = sorted(((r.doc_id, r.n_assign, r.n_access, r.n_hex) for r in got), key=str)
+    assert counted == sorted(((r[0], *(spans(r[1] or "").count(k) for k in ("assign", "access", "hex"))) for r in rows), key=str)
     by_id = {r.doc_id: r for r in got}
     assert (by_id[3].n_live, by_id[3].n_shared) == (1, 1)  # three owners have the second value
     clean = {r.doc_id: r for r in redact_secrets(docs).collect()}
