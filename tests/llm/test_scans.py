@@ -8,9 +8,10 @@ import zlib
 
 import numpy as np
 
+from marquee.llm import toxicity
 from marquee.llm.quality import keep_good, quality_scores
 from marquee.llm.secrets import redact_secrets, secret_report
-from marquee.llm.toxicity import character_model, fit_logistic, restore, toxicity_scores
+from marquee.llm.toxicity import ShapeFinder, ToxicityModel, character_model, fit_logistic, restore, shapes, toxicity_scores
 from marquee.llm.vector_search import top_k
 
 SCHEMA = "doc_id long, text string, source string, score string"
@@ -122,6 +123,21 @@ def test_disguised_words_count_as_evidence(spark):
     assert got[20_000] == 0
 
 
+def test_only_words_that_may_have_a_mark_are_restored(monkeypatch):
+    draw, restored = random.Random(5), []
+    letters = np.log(np.random.default_rng(5).dirichlet(np.ones(28), (28, 28))).tolist()
+    marks = {"^idiot$": 3.0, "^mor": 2.0, "oop$": 1.0, "^$": 0.5}
+    # Made-up words, disguised at random.
+    words = ["".join(draw.choice("idotmrp10!*.-é5 ") for _ in range(draw.randint(1, 9))) for _ in range(5000)] + ["1d.i00t", "m-0r3", "5t0-op"]
+    finder = ShapeFinder(marks)
+    for word in words:
+        assert finder.may_find(word) or not marks.keys() & set(shapes(restore(word, letters)))
+    monkeypatch.setattr(toxicity, "restore", lambda word, model: restored.append(word) or restore(word, model))
+    model = ToxicityModel(marks, letters)
+    model.score("well-known letters, 1d10t")
+    assert restored == ["1d10t"]
+
+
 def test_signs_that_clean_texts_mention_too_count_by_how_often_they_stand(spark):
     # Made-up texts: insults are any words that begin with "zurk", which clean texts sometimes quote.
     draw, rows, labels = random.Random(5), [], []
