@@ -10,12 +10,11 @@ from marquee.operators.cleaning import LIST_SEPARATOR
 
 
 def _pieces(column: str) -> Column:
-    pieces = F.transform(F.split(column, LIST_SEPARATOR, -1), strip)
-    return F.coalesce(pieces, F.array().cast("array<string>"))
+    return F.coalesce(F.split(column, LIST_SEPARATOR, -1), F.array().cast("array<string>"))
 
 
 def _names(column: str) -> Column:
-    return F.array_distinct(F.filter(_pieces(column), lambda name: name != ""))
+    return F.array_distinct(F.filter(F.transform(_pieces(column), strip), lambda name: name != ""))
 
 
 def people_profiles(titles: DataFrame) -> DataFrame:
@@ -26,22 +25,24 @@ def people_profiles(titles: DataFrame) -> DataFrame:
     whoever is named on most of them too; ties go to the lowest by code point. Names are
     compared exactly, once stripped. Titles must be unique by ``show_id``.
 
-    Each person of a title yields one cell for themselves and one per genre and partner; two
-    partners share a cell until it is counted. Cells are added up before anything is gathered
-    by person, so prolific people make no large group.
+    Each title goes once to each of its people, with its genres and those of its people whose
+    names come later, listed in one string. Only there are the lists taken apart and counted, so that
+    what moves is short. Counts are added up as rows pass, so prolific people need no more memory.
     """
-    named = titles.select("catalog_year", _names("director").alias("directors"), _names("cast_members").alias("actors"), _pieces("listed_in").alias("genres"))
+    named = titles.select("catalog_year", _names("director").alias("directors"), _names("cast_members").alias("actors"), "listed_in")
     named = named.withColumn("people", F.array_union("directors", "actors"))
-    each = named.select("*", F.explode("people").alias("person"))
+    named = named.withColumn("genres", F.array_join(F.transform(F.split("listed_in", LIST_SEPARATOR, -1), strip), LIST_SEPARATOR))
+    later = F.filter("people", lambda other: other > F.col("person"))
+    each = named.select("*", F.explode("people").alias("person")).select(
+        "person", "catalog_year", "genres", F.when(F.size(later) > 0, F.array_join(later, LIST_SEPARATOR)).alias("partners"),
+        F.array_contains("directors", F.col("person")).alias("directs"), F.array_contains("actors", F.col("person")).alias("acts"),
+    ).repartition("person")
     cell = lambda kind: lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
-    partners = F.filter("people", lambda other: other > F.col("person"))
     cells = F.concat(
-        F.array(cell("title")(F.lit(None).cast("string"))), F.transform("genres", cell("genre")), F.transform(partners, cell("partner"))
+        F.array(cell("title")(F.lit(None).cast("string"))), F.transform(_pieces("genres"), cell("genre")),
+        F.transform(_pieces("partners"), cell("partner")),
     )
-    counts = each.select(
-        "person", "catalog_year", F.explode(cells).alias("cell"),
-        F.array_contains("directors", F.col("person")).alias("directs"), F.array_contains("actors", F.col("person")).alias("acts"),
-    ).groupBy("person", "cell.kind", "cell.value").agg(
+    counts = each.select("person", "catalog_year", "directs", "acts", F.explode(cells).alias("cell")).groupBy("person", "cell.kind", "cell.value").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("directs").alias("directed"), F.count_if("acts").alias("acted"),
         F.min("catalog_year").alias("first_year"), F.max("catalog_year").alias("last_year"),
     )

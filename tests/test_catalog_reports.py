@@ -94,3 +94,13 @@ def test_people_profiles(spark):
         ("Gi Ha", 1, 0, None, None, None, None, 0),
     }
     assert people_profiles(current_catalog(spark.createDataFrame([], CATALOG))).count() == 0
+
+
+def test_people_move_once_per_title_not_once_per_pair(spark):
+    # Made-up names: 20 people in one title make 190 pairs.
+    rows = [record(1, "2010", 2010, None, ",".join(f"P{i:02}" for i in range(20)), "Dramas")]
+    profiles = people_profiles(current_catalog(spark.createDataFrame(rows, CATALOG)))
+    plan = profiles._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan.index("RepartitionByExpression [person")
+    assert plan[:moved].count("Generate explode") == 2  # cells are made only after the move
+    assert {(r.main_partner, r.shared_titles) for r in profiles.collect()} == {("P00", 1), ("P01", 1)}
