@@ -121,6 +121,22 @@ def test_remembered_words_equal_the_two_best_paths(lattice):
         assert margin == (pytest.approx(first[0] - second[0][0], abs=1e-6) if second else float("inf"))
 
 
+def test_words_learned_together_equal_words_learned_alone(lattice, monkeypatch):
+    """Made-up words, some with characters that no piece has; only the few longest are cut one by one."""
+    draw, alone = random.Random(8), []
+    words = {SPACE + "".join(draw.choice("abethinrsé½中😀​,.1") for _ in range(draw.randint(0, 30))) for _ in range(3000)}
+    words |= {SPACE + "ab" * 3000, SPACE * 5}
+    want = {}
+    for word in words:
+        lattice._learn_word(word)
+        want[word] = lattice._best.pop(word)
+    forward = lattice._forward
+    monkeypatch.setattr(lattice, "_forward", lambda word: alone.append(word) or forward(word))
+    lattice._learn(words)
+    assert {w: lattice._best[w] for w in words} == want
+    assert len(alone) < 32
+
+
 def test_next_best_texts_equal_search_over_the_whole_text(lattice):
     for text in ("the cat is here", "in the end of it", "a  b"):
         whole = lattice.paths(SPACE + text.replace(" ", SPACE), 4)
