@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from marquee.llm.byte_pairs import BytePairEncoder
+from marquee.llm.byte_pairs import BytePairEncoder, slices
 from marquee.llm.packing import Capacity, best_fit, pack_documents
+from marquee.llm.quality import passages
 from marquee.llm.segmentation import SPACE, PieceLattice, segment
 from marquee.llm.token_counts import token_counts
 
@@ -44,6 +47,17 @@ def test_encoder_equals_library(word_file):
     assert [np.frombuffer(b, "<u4").tolist() for b in BytePairEncoder(word_file).encode(texts)] == want
 
 
+def test_memory_does_not_grow_with_the_batch():
+    texts = pa.array(["made up " * 12_500] * 200)
+    tracemalloc.start()
+    assert sum(len(text) for run in slices(texts) for text in run) == 20_000_000
+    runs = tracemalloc.get_traced_memory()[1]
+    assert sum(len(x) for x, _ in passages(text.as_py() for text in texts)) == 200 * 98
+    both = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert runs < 4_000_000 and both < 60_000_000
+
+
 def test_token_counts(spark, word_file):
     rows = [(i, t, "x", "y") for i, t in enumerate(odd_texts())] + [(None, "no id", None, None)] * 2
     got = sorted(map(tuple, token_counts(spark.createDataFrame(rows, SCHEMA), word_file).collect()), key=str)
