@@ -9,7 +9,7 @@ import xxhash
 
 from marquee.llm.components import connected_components
 from marquee.llm.fingerprints import edit_sensitivity, within_distance
-from marquee.llm.line_dedup import line_links, remove_repeated_lines, repeated_lines
+from marquee.llm.line_dedup import _families, _line_sets, line_links, remove_repeated_lines, repeated_lines
 from marquee.llm.simhash_dedup import fingerprint, keep_representatives, near_duplicates, near_links
 
 SCHEMA = "doc_id long, text string, n_chars long, line string, component_id string"
@@ -184,6 +184,24 @@ def test_line_links_equal_brute_force(spark, monkeypatch):
     assert line_links(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_copies_find_their_family(spark):
+    """Made-up lines: 600 copies of one, each with two words of its own. Those without a family meet all others one by one."""
+    draw, rows = random.Random(3), []
+    for i in range(600):
+        own = draw.sample(range(50), 2)
+        rows.append((i, " ".join(f"own{i}x{k}" if k in own else f"f{k}" for k in range(50)), 1, "l", "c"))
+    sets = _line_sets(spark.createDataFrame(rows, SCHEMA))
+    assert _families(sets.checkpoint(), 0.8).count() > 0.98 * sets.count()
+
+
+def test_words_of_very_long_lines_are_known(spark):
+    """A made-up line of more than a megabyte has the words of a short one, and one long word stands in two lines."""
+    long = "y" * (1 << 20) + "z"
+    texts = ["a b c d e", "a b c d e " * 120000, f"p {long}", f"{long}  p", f"{long[:-1]} p"]
+    docs = spark.createDataFrame([(i, t, len(t), "l", "c") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in repeated_lines(docs).collect()} == {1, 3}
+
+
 def test_short_lines_are_removed_too(spark):
     texts = ["All rights reserved.\n\nno no no no no no", "All rights reserved.\n\nown", "no no no no no no\n中文没有空格\na b c d e", "中文没有空格\nb c d e"]
     docs = spark.createDataFrame([(i, t, len(t), "l", "c") for i, t in enumerate(texts)], SCHEMA)
